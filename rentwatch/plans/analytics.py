@@ -17,6 +17,8 @@ from rentwatch.operators import rent as rt
 from rentwatch.operators.profile import profile
 from rentwatch.sources.tables import read_history, table_path
 from rentwatch import schemas
+from rentwatch.config import run_dir
+from rentwatch.sources import history_store as hs
 
 AS_OF = av.DEFAULT_AS_OF
 DAYS = av.DEFAULT_SOON_DAYS
@@ -187,3 +189,9 @@ def rent_forecast(spark: SparkSession, tables_dir: str, horizon_days: int = 30)
     return rt.rent_forecast(history, "apartment", horizon_days).unionByName(
         rt.rent_forecast(history, "beds", horizon_days)
     )
+
+
+def export_history_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dump the whole history, id included, to headed CSV and return the dump read back."""
+    out_dir = out_dir or f"{run_dir(spark, 'export_history_csv')}/history_csv"
+    return hs.export_history_csv(spark, read_history(spark, tables_dir), out_dir)

@@ -1,8 +1,9 @@
-"""Writers for the history table, the quarantine and the CSV exports, and their read-backs.
+r"""Writers for the history table, the quarantine and the CSV exports, and their read-backs.
 
 CSV files are written so that they read back exactly with the declared schema: a null is an
-unquoted empty field while an empty string is a quoted one, timestamps keep microseconds, and
-quotes are doubled so that commas, quotes and newlines inside text survive.
+``\N`` marker while an empty string is a quoted empty field (so a stored text equal to ``\N``
+would read back as null), timestamps keep microseconds, and quotes are doubled so that commas,
+quotes and newlines inside text survive.
 """
 
 from __future__ import annotations
@@ -10,27 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+NULL_MARKER = "\\N"
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": NULL_MARKER,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "emptyValue": "",
     "multiLine": "true",
     "mode": "FAILFAST",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
