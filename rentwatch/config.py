@@ -54,6 +54,7 @@ def local_session(app: str = "rentwatch", cores: str = "*", shuffle_partitions:
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -61,3 +62,20 @@ def local_session(app: str = "rentwatch", cores: str = "*", shuffle_partitions:
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .getOrCreate()
     )
+
+
+def ship_code() -> None:
+    """Send this package's code along with the Python functions Spark runs on executors.
+
+    Executors then need no installed copy of the package (the equivalent of ``--py-files``);
+    on a cluster where it is installed this only makes task closures slightly larger.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    package = sys.modules[__package__ or "rentwatch"]
+    try:
+        cloudpickle.register_pickle_by_value(package)
+    except ValueError:
+        pass
