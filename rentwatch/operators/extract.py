@@ -407,11 +407,36 @@ def extract_records(routed: DataFrame) -> DataFrame:
     The Python pass is narrow (no shuffle); the copy choice is a window over the records of one
     page URL, whose size is bounded by the rows of a single page.
     """
+    return choose_copies(page_records(routed))
+
+
+def spread(pages: DataFrame) -> DataFrame:
+    """Give the Python page pass enough tasks when the input arrives in too few splits.
+
+    A large page table read from many files already has many splits and is left alone (no
+    shuffle of HTML); a few large files with one row group each are spread by page key.
+    """
+    target = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < target:
+        return pages.repartition(target, *PAGE_KEY)
+    return pages
+
+
+def page_records(routed: DataFrame) -> DataFrame:
+    """Records of every usable page copy (re-captures not yet resolved)."""
     ship_code()
-    raw = usable(routed).select(*PASS_THROUGH[:5], "html", "page_len", "page_hash").mapInArrow(_extract_batches, RECORD_DDL)
+    pages = spread(usable(routed).select(*PASS_THROUGH[:5], "html", "page_len", "page_hash"))
+    return pages.mapInArrow(_extract_batches, RECORD_DDL)
+
+
+def choose_copies(raw: DataFrame) -> DataFrame:
+    """Keep the records of one copy per page: the longest html, ties broken by content hash."""
     copy = F.struct("page_len", "page_hash")
     chosen = F.max(F.when(F.col("record") == "page", copy)).over(Window.partitionBy(*PAGE_KEY))
-    return raw.withColumn("_chosen", chosen).where(copy == F.col("_chosen")).drop("_chosen")
+    kept = raw.withColumn("_chosen", chosen).where(copy == F.col("_chosen")).drop("_chosen")
+    # Byte-identical re-captures tie on length and hash and yield identical records; keep one.
+    # The window's partitioning by page key already clusters these rows, so this adds no shuffle.
+    return kept.dropDuplicates(PAGE_KEY + ["kind", "record", "row_pos"])
 
 
 def records_of(records: DataFrame, record: str, layouts: tuple[str, ...] | list[str], kinds: tuple[str, ...] = ("index",)) -> DataFrame:

@@ -17,8 +17,19 @@ from rentwatch.config import ensure_checkpoint_dir
 from rentwatch.sources.sinks import read_csv, write_csv
 
 LINEAGE_KEY = ["source", "retrieved", "page_url", "row_pos"]
-STORED_HISTORY = StructType(schemas.HISTORY.fields + [StructField("retrieved_date", DateType(), False)])
+# The stored table keeps each row's lineage (site, page, position) beside the history columns,
+# so every observation can be traced to the page it came from.
+STORED_HISTORY = StructType(
+    schemas.HISTORY.fields
+    + [
+        StructField("source", StringType(), True),
+        StructField("page_url", StringType(), True),
+        StructField("row_pos", IntegerType(), True),
+        StructField("retrieved_date", DateType(), False),
+    ]
+)
 STORED_COLUMNS = [f.name for f in STORED_HISTORY.fields]
+HISTORY_WITH_DAY = schemas.HISTORY_COLUMNS + ["retrieved_date"]
 
 DAILY_CSV = StructType(
     [
@@ -68,7 +79,8 @@ def read_stored_history(spark: SparkSession, path: str) -> DataFrame:
 def append_history(spark: SparkSession, accepted: DataFrame, path: str) -> DataFrame:
     """Append accepted canonical rows (with lineage columns) to the history at ``path``.
 
-    Returns the rows this call added, read back from the history. Appending the same rows again
+    Returns the rows this call added, read back from the history (history columns and
+    ``retrieved_date``). Appending the same rows again
     adds nothing. The new rows are checkpointed to the shared checkpoint folder before the write,
     so the returned read-back refers to exactly the rows written even though the anti-join that
     chose them would now find them present.
@@ -82,7 +94,8 @@ def append_history(spark: SparkSession, accepted: DataFrame, path: str) -> DataF
     ensure_checkpoint_dir(spark)
     added = rows.select(*STORED_COLUMNS).checkpoint(eager=True)
     added.write.mode("append").partitionBy("retrieved_date").parquet(path)
-    return read_stored_history(spark, path).join(added.select("retrieved_date", "id"), ["retrieved_date", "id"], "left_semi")
+    stored = read_stored_history(spark, path)
+    return stored.join(added.select("retrieved_date", "id"), ["retrieved_date", "id"], "left_semi").select(*HISTORY_WITH_DAY)
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:
