@@ -38,12 +38,8 @@ def split_valid(rows: DataFrame, strict: bool = False) -> tuple[DataFrame, DataF
     bad = F.size("reasons") > 0
     accepted = checked.where(~bad)
     if strict:
-        accepted = checked.withColumn(
-            "reasons",
-            F.when(bad, F.raise_error(F.concat(F.lit("rejected listing row: "), F.array_join("reasons", ",")))).otherwise(
-                F.col("reasons")
-            ),
-        )
+        message = F.concat(F.lit("rejected listing row: "), F.array_join("reasons", ","))
+        accepted = checked.where(F.when(bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
     return accepted.drop("reasons", "rent_ok"), checked.where(bad)
 
 
