@@ -64,6 +64,19 @@ def lineage_id() -> F.Column:
     return F.xxhash64(*[F.col(c) for c in LINEAGE_KEY])
 
 
+def one_row_per_key(rows: DataFrame) -> DataFrame:
+    """One row per lineage id: the most complete one (most non-null values), ties by content hash.
+
+    Re-captured rows of one key may differ (a value lost in one copy); the history keeps a single,
+    deterministic row per key whichever copy arrives first.
+    """
+    values = [c for c in rows.columns if c != "id"]
+    completeness = sum(F.col(c).isNotNull().cast("int") for c in values)
+    rank = F.struct(completeness.alias("filled"), F.xxhash64(*[F.col(c) for c in values]).alias("h"))
+    best = rows.groupBy("id").agg(F.max_by(F.struct(*[F.col(c) for c in values]), rank).alias("row"))
+    return best.select("id", "row.*").select(*rows.columns)
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -85,8 +98,7 @@ def append_history(spark: SparkSession, accepted: DataFrame, path: str) -> DataF
     so the returned read-back refers to exactly the rows written even though the anti-join that
     chose them would now find them present.
     """
-    rows = accepted.withColumn("id", lineage_id()).withColumn("retrieved_date", F.to_date("retrieved"))
-    rows = rows.dropDuplicates(["id"])
+    rows = one_row_per_key(accepted.withColumn("id", lineage_id()).withColumn("retrieved_date", F.to_date("retrieved")))
     if _path_exists(spark, path):
         stored = read_stored_history(spark, path).select("retrieved_date", "id")
         touched = stored.join(rows.select("retrieved_date").distinct(), "retrieved_date", "left_semi")
