@@ -162,39 +162,54 @@ def rent_sqft_fit_by_building(history: DataFrame) -> DataFrame:
     )
 
 
-def rent_forecast(history: DataFrame, by: str = "apartment", horizon_days: int = 30) -> DataFrame:
-    """Linear-trend rent forecast per building (``by='apartment'``) or bed class (``by='beds'``).
+RECENT_DAYS = 14
 
-    Daily mean rents per group are fitted against the day number by least squares; the forecast
-    is the fitted line ``horizon_days`` after the group's last observed day. Groups with fewer
-    than two priced days get a flat forecast at their last daily mean.
+
+def rent_forecast(history: DataFrame, by: str = "apartment", horizon_days: int = 30, recent_days: int = RECENT_DAYS) -> DataFrame:
+    """Rent forecast per building (``by='apartment'``) or bed class (``by='beds'``).
+
+    The forecast starts from the group's recent level (mean rent of its rows in the last
+    ``recent_days`` observed days) and adds the trend of its daily mean rents, fitted by least
+    squares and shrunk by its significance: the weight ``max(0, 1 - 4 / t^2)`` (t the slope's
+    t-statistic) keeps a clear trend and drops one that is indistinguishable from noise. The
+    trend is projected from the centre of the recent window to ``horizon_days`` after the last
+    observed day. Everything is computed from per-day aggregates (one row per group and day).
     """
     daily = (
         history.where(F.col("rent").isNotNull())
         .groupBy(by, "retrieved_date")
-        .agg(F.avg("rent").alias("day_rent"))
+        .agg(F.sum("rent").alias("day_sum"), F.count(F.lit(1)).alias("day_rows"))
+        .withColumn("day_rent", F.col("day_sum") / F.col("day_rows"))
         .withColumn("t", F.unix_date("retrieved_date").cast("double"))
+        .withColumn("last_day", F.max("retrieved_date").over(Window.partitionBy(by)))
     )
+    recent = F.col("retrieved_date") > F.date_sub("last_day", recent_days)
     fit = daily.groupBy(by).agg(
         F.count(F.lit(1)).alias("n_days"),
-        F.max("retrieved_date").alias("last_day"),
-        F.max_by("day_rent", "retrieved_date").alias("last_rent"),
+        F.first("last_day").alias("last_day"),
         F.covar_pop("t", "day_rent").alias("cty"),
         F.var_pop("t").alias("vt"),
-        F.avg("t").alias("mt"),
-        F.avg("day_rent").alias("my"),
+        F.var_pop("day_rent").alias("vy"),
+        (F.sum(F.when(recent, F.col("day_sum"))) / F.sum(F.when(recent, F.col("day_rows")))).alias("recent_level"),
+        (F.sum(F.when(recent, F.col("t") * F.col("day_rows"))) / F.sum(F.when(recent, F.col("day_rows")))).alias("recent_t"),
     )
-    slope = F.when(F.col("vt") > 0, F.col("cty") / F.col("vt"))
+    n = F.col("n_days").cast("double")
+    slope = F.when((F.col("vt") > 0) & (F.col("n_days") > 2), F.col("cty") / F.col("vt"))
+    # Residual variance of the line and the slope's standard error (population moments).
+    residual = F.greatest(F.col("vy") - F.col("cty") * F.col("cty") / F.col("vt"), F.lit(0.0)) * n / (n - 2)
+    se2 = residual / (n * F.col("vt"))
+    t2 = F.when(se2 > 0, slope * slope / se2)
+    weight = F.when(slope.isNull(), F.lit(0.0)).when(t2.isNull(), F.lit(1.0)).otherwise(F.greatest(F.lit(0.0), 1 - 4 / t2))
     target = F.date_add("last_day", horizon_days)
-    line = F.col("my") + slope * (F.unix_date(target).cast("double") - F.col("mt"))
-    key = F.col(by).cast("string")
+    step = F.unix_date(target).cast("double") - F.col("recent_t")
     return fit.select(
         F.lit(by).alias("group_by"),
-        key.alias("group_key"),
+        F.col(by).cast("string").alias("group_key"),
         "n_days",
         "last_day",
-        "last_rent",
+        "recent_level",
         F.coalesce(slope, F.lit(0.0)).alias("slope_per_day"),
+        weight.alias("trend_weight"),
         target.alias("forecast_date"),
-        F.coalesce(line, F.col("last_rent")).alias("forecast_rent"),
+        (F.col("recent_level") + weight * F.coalesce(slope, F.lit(0.0)) * step).alias("forecast_rent"),
     )
