@@ -79,3 +79,14 @@ def ship_code() -> None:
         cloudpickle.register_pickle_by_value(package)
     except ValueError:
         pass
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used where one expensive result (such as the records of the Python page pass) feeds several
+    branches of a plan; each branch then reads the checkpoint instead of recomputing it, and a
+    lost executor costs a re-read, not a recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

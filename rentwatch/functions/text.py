@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 
 # Leading or trailing Unicode white space (tabs, newlines, non-breaking spaces included).
 EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters, the same set EDGE_WHITESPACE matches, for a plain trim.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 # A decimal number as the sites print it once labels are removed: digits, optionally '.' and digits.
 DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
 # Month/day/four-digit-year with one- or two-digit month and day.
@@ -17,8 +23,11 @@ MONTH_DAY_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove Unicode white space from both ends; null stays null."""
-    return F.regexp_replace(col, EDGE_WHITESPACE, "")
+    """Remove Unicode white space from both ends; null stays null.
+
+    A character-set trim: it removes exactly what EDGE_WHITESPACE matches, without a regex.
+    """
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def remove_tokens(col: Column, tokens: Iterable[str]) -> Column:

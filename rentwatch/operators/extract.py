@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from rentwatch.config import ship_code
 from rentwatch.operators import html as h
+from rentwatch.operators.partitioning import spread_if_narrow
 from rentwatch.operators.normalize import (
     AGGREGATOR_GRID,
     DIV_GRID,
@@ -410,22 +411,10 @@ def extract_records(routed: DataFrame) -> DataFrame:
     return choose_copies(page_records(routed))
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Give the Python page pass enough tasks when the input arrives in too few splits.
-
-    A large page table read from many files already has many splits and is left alone (no
-    shuffle of HTML); a few large files with one row group each are spread by page key.
-    """
-    target = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < target:
-        return pages.repartition(target, *PAGE_KEY)
-    return pages
-
-
 def page_records(routed: DataFrame) -> DataFrame:
     """Records of every usable page copy (re-captures not yet resolved)."""
     ship_code()
-    pages = spread(usable(routed).select(*PASS_THROUGH[:5], "html", "page_len", "page_hash"))
+    pages = spread_if_narrow(usable(routed).select(*PASS_THROUGH[:5], "html", "page_len", "page_hash"), *PAGE_KEY)
     return pages.mapInArrow(_extract_batches, RECORD_DDL)
 
 

@@ -1,0 +1,19 @@
+"""Parallelism guard for inputs that arrive in too few splits."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_if_narrow(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` when it has fewer partitions than the cluster has cores.
+
+    A table stored as many files is read in many splits and is returned unchanged (no shuffle).
+    A few large single-row-group files are read by a handful of tasks; spreading them lets the
+    per-row work that follows use every core. Partitioning by a key that later steps group or
+    join on also lets those steps reuse the partitioning.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)

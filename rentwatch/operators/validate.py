@@ -28,13 +28,14 @@ def with_reasons(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reasons", F.array_compact(F.array(*checks)))
 
 
-def split_valid(rows: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+def split_valid(rows: DataFrame, strict: bool = False, checked: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) from rows that carry ``rent_ok``; rejected rows keep ``reasons``.
 
     With ``strict`` the accepted side raises an error as soon as any rejected row is evaluated,
-    so writing it fails the job instead of silently dropping rows.
+    so writing it fails the job instead of silently dropping rows. ``checked`` may supply rows
+    that already carry ``reasons`` (for example a checkpoint of :func:`with_reasons`).
     """
-    checked = with_reasons(rows)
+    checked = with_reasons(rows) if checked is None else checked
     bad = F.size("reasons") > 0
     accepted = checked.where(~bad)
     if strict:

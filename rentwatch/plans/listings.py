@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwatch.config import run_dir
+from rentwatch.config import materialize, run_dir
 from rentwatch.operators import normalize as nz
 from rentwatch.operators import validate as va
+from rentwatch.operators.partitioning import spread_if_narrow
 from rentwatch.sources import history_store as hs
 from rentwatch.sources.tables import read_raw_listings, read_sources
 
@@ -20,7 +21,8 @@ from rentwatch.sources.tables import read_raw_listings, read_sources
 def raw_with_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw listing rows tagged with their source's layout and building; unknown sources dropped."""
     registry = read_sources(spark, tables_dir).select("source", "layout", "apartment")
-    return read_raw_listings(spark, tables_dir).join(registry, "source")
+    raw = spread_if_narrow(read_raw_listings(spark, tables_dir), "source", "retrieved")
+    return raw.join(registry, "source")
 
 
 def clean_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +109,9 @@ def append_history(
         base = run_dir(spark, "append_history")
     history_path = history_path or f"{base}/history"
     quarantine_path = quarantine_path or f"{base}/quarantine"
-    accepted, rejected = accepted_and_rejected(spark, tables_dir, strict)
+    # Validate once: both the quarantine and the history read the checkpointed rows.
+    checked = materialize(va.with_reasons(_canonical(spark, tables_dir, distinct_raw=True)))
+    accepted, rejected = va.split_valid(checked, strict=strict, checked=checked)
     write_quarantine = rejected.select("source", "retrieved", "page_url", "row_pos", "reasons")
     hs.write_quarantine(write_quarantine, quarantine_path)
     return hs.append_history(spark, accepted, history_path)

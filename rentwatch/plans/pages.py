@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwatch.config import ensure_checkpoint_dir, run_dir
+from rentwatch.config import materialize, run_dir
 from rentwatch.operators import extract as ex
 from rentwatch.operators import normalize as nz
 from rentwatch.operators import validate as va
@@ -179,7 +179,7 @@ def filter_plan_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def follow_plan_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = _records(spark, tables_dir, CARD_LAYOUTS, ["index", "plan"])
+    records = materialize(_records(spark, tables_dir, CARD_LAYOUTS, ["index", "plan"]))
     pairs = ex.follow_plan_links(_kept_cards(spark, tables_dir, records), _plan_units(records))
     return pairs.select(
         "source",
@@ -203,7 +203,7 @@ def _terms(records: DataFrame) -> DataFrame:
 
 
 def enrich_lease_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = _records(spark, tables_dir, LINK_LAYOUTS, ["index", "plan", "lease"])
+    records = materialize(_records(spark, tables_dir, LINK_LAYOUTS, ["index", "plan", "lease"]))
     units = _row_link_units(records).where(F.col("layout").isin(list(LINK_LAYOUTS))).select(*KEY, "href")
     enriched = ex.attach_details(units, _terms(records), {"availability": "lease_availability", "rent": "lease_rent"})
     return enriched.select(*KEY, "href", "lease_availability", "lease_rent")
@@ -211,7 +211,7 @@ def enrich_lease_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_rent(spark: SparkSession, tables_dir: str) -> DataFrame:
     layouts = (nz.UNIT_LIST, nz.PLAN_MODALS)
-    records = _records(spark, tables_dir, layouts, ["index", "lease"])
+    records = materialize(_records(spark, tables_dir, layouts, ["index", "lease"]))
     units = ex.records_of(records, "unit", layouts).select(*KEY, "href")
     details = records.where(
         ((F.col("record") == "flip") & (F.col("layout") == nz.UNIT_LIST))
@@ -286,8 +286,7 @@ def ingest(
     pass runs a single time for all outputs. Returns the accepted rows.
     """
     out_dir = out_dir or run_dir(spark, name)
-    ensure_checkpoint_dir(spark)
-    records = ex.extract_records(routed).checkpoint(eager=True)
+    records = materialize(ex.extract_records(routed))
     raw = raw_units(records, registry).join(registry.select("source", "apartment"), "source")
     accepted, rejected = va.split_valid(nz.canonical(raw), strict=strict)
     accepted = accepted.select(*CANONICAL_COLUMNS)
@@ -376,8 +375,7 @@ def aggregator_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out_dir = out_dir or f"{run_dir(spark, 'aggregator_sweep')}/aggregator_csv"
     registry = read_sources(spark, tables_dir).where(F.col("layout") == nz.AGGREGATOR_GRID)
     pages = read_pages(spark, tables_dir).where(F.col("kind") == "index")
-    ensure_checkpoint_dir(spark)
-    records = ex.extract_records(ex.route_pages(pages, registry)).checkpoint(eager=True)
+    records = materialize(ex.extract_records(ex.route_pages(pages, registry)))
     units = aggregator_units(records.join(registry.select("source", "apartment"), "source"))
-    write_csv(units.repartition("source"), out_dir, partition_by=["source"])
+    write_csv(units.hint("rebalance", "source"), out_dir, partition_by=["source"])
     return units

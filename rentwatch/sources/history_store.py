@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from rentwatch import schemas
-from rentwatch.config import ensure_checkpoint_dir
+from rentwatch.config import materialize
 from rentwatch.sources.sinks import read_csv, write_csv
 
 LINEAGE_KEY = ["source", "retrieved", "page_url", "row_pos"]
@@ -59,6 +59,15 @@ DAILY_CSV_COLUMNS = [
 ]
 
 
+def balanced_by_day(rows: DataFrame) -> DataFrame:
+    """Group rows by capture day before a partitioned write, so each day gets few, full files.
+
+    The REBALANCE hint lets adaptive execution size the write tasks: small days are combined
+    and a day holding a large share of the rows is split over several tasks instead of one.
+    """
+    return rows.hint("rebalance", "retrieved_date")
+
+
 def lineage_id() -> F.Column:
     """Deterministic 64-bit row id from the lineage key."""
     return F.xxhash64(*[F.col(c) for c in LINEAGE_KEY])
@@ -103,9 +112,8 @@ def append_history(spark: SparkSession, accepted: DataFrame, path: str) -> DataF
         stored = read_stored_history(spark, path).select("retrieved_date", "id")
         touched = stored.join(rows.select("retrieved_date").distinct(), "retrieved_date", "left_semi")
         rows = rows.join(touched, ["retrieved_date", "id"], "left_anti")
-    ensure_checkpoint_dir(spark)
-    added = rows.select(*STORED_COLUMNS).checkpoint(eager=True)
-    added.write.mode("append").partitionBy("retrieved_date").parquet(path)
+    added = materialize(rows.select(*STORED_COLUMNS))
+    balanced_by_day(added).write.mode("append").partitionBy("retrieved_date").parquet(path)
     stored = read_stored_history(spark, path)
     return stored.join(added.select("retrieved_date", "id"), ["retrieved_date", "id"], "left_semi").select(*HISTORY_WITH_DAY)
 
@@ -113,7 +121,7 @@ def append_history(spark: SparkSession, accepted: DataFrame, path: str) -> DataF
 def write_quarantine(rejected: DataFrame, path: str) -> None:
     """Append rejected rows with their reasons, partitioned by capture day, for later inspection."""
     (
-        rejected.withColumn("retrieved_date", F.to_date("retrieved"))
+        balanced_by_day(rejected.withColumn("retrieved_date", F.to_date("retrieved")))
         .write.mode("append")
         .partitionBy("retrieved_date")
         .parquet(path)
@@ -130,12 +138,13 @@ def last_run_per_source_day(rows: DataFrame) -> DataFrame:
 def export_daily_csv(spark: SparkSession, accepted: DataFrame, out_dir: str) -> DataFrame:
     """One headed CSV folder per source and capture day; a same-day rerun replaces that day's folder.
 
-    Rows are shuffled by (source, day) so each folder is written by one task as one file; only the
-    folders present in this batch are replaced (dynamic partition overwrite). Returns the files
+    Rows are rebalanced by (source, day) so each folder is written as one file (split only if a
+    folder would exceed the advisory partition size); only the folders present in this batch are
+    replaced (dynamic partition overwrite). Returns the files
     read back with their declared schema.
     """
     daily = last_run_per_source_day(accepted)
-    out = daily.select(*DAILY_CSV_COLUMNS).repartition("source", "retrieved_date")
+    out = daily.select(*DAILY_CSV_COLUMNS).hint("rebalance", "source", "retrieved_date")
     write_csv(out, out_dir, partition_by=["source", "retrieved_date"])
     return read_csv(spark, out_dir, DAILY_CSV).select(*DAILY_CSV_COLUMNS)
 
