@@ -38,6 +38,16 @@ def available_within(df: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: int =
     return df.where(F.col("available_date") <= F.lit(as_of + dt.timedelta(days=days)))
 
 
+def order_by_keys(result: DataFrame, *keys: str) -> DataFrame:
+    """Result sorted ascending by its keys (by date for daily series, by group key otherwise)."""
+    return result.orderBy(*keys)
+
+
+def order_by_count(result: DataFrame, key: str, count: str = "n_units") -> DataFrame:
+    """Result sorted by descending count, ties broken by the key."""
+    return result.orderBy(F.desc(count), F.asc(key))
+
+
 def units_over_time(history: DataFrame) -> DataFrame:
     """Rows per capture day; days without a run are absent."""
     return history.groupBy("retrieved_date").agg(F.count(F.lit(1)).alias("n_units"))

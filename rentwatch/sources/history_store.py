@@ -118,6 +118,18 @@ def append_history(spark: SparkSession, accepted: DataFrame, path: str) -> DataF
     return stored.join(added.select("retrieved_date", "id"), ["retrieved_date", "id"], "left_semi").select(*HISTORY_WITH_DAY)
 
 
+def create_history(spark: SparkSession, path: str) -> DataFrame:
+    """Create an empty history table at ``path``: typed columns, partitioned by capture day.
+
+    Refuses when something already exists there; replacing a history is left to its owner.
+    """
+    if _path_exists(spark, path):
+        raise FileExistsError(f"a history already exists at {path}")
+    empty = spark.createDataFrame([], STORED_HISTORY)
+    empty.write.mode("errorifexists").partitionBy("retrieved_date").parquet(path)
+    return read_stored_history(spark, path)
+
+
 def write_quarantine(rejected: DataFrame, path: str) -> None:
     """Append rejected rows with their reasons, partitioned by capture day, for later inspection."""
     (

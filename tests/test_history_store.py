@@ -84,3 +84,16 @@ def test_export_history_job_equals_scan(spark, odd_dir, scratch):
     dump = analytics.export_history_csv(spark, odd_dir, f"{scratch}/dump")
     scan = analytics.scan_history(spark, odd_dir).drop("retrieved_date")
     assert dump.exceptAll(scan).count() == 0 and scan.exceptAll(dump).count() == 0
+
+
+def test_create_history_makes_an_empty_typed_table_and_refuses_to_replace(spark, scratch):
+    import pytest
+
+    path = f"{scratch}/new_history"
+    created = hs.create_history(spark, path)
+    assert created.count() == 0
+    assert [(f.name, f.dataType) for f in created.schema] == [(f.name, f.dataType) for f in hs.STORED_HISTORY]
+    with pytest.raises(FileExistsError):
+        hs.create_history(spark, path)
+    added = hs.append_history(spark, rows(spark, [("a", T1, 0, "0907", 2000.0)]), path)
+    assert added.count() == 1
