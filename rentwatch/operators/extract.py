@@ -61,6 +61,8 @@ RECORD_DDL = (
     + ", ".join(f"{f} string" for f in FIELDS)
 )
 
+# A captured page is usable when its html is present and complete.
+USABLE_MARK = "</html>"
 LEASE_LAYOUTS = (HEADER_TABLE_LEASE, PLAN_SECTIONS, PLAN_CARDS, PLAN_CARDS_CONTACT, PLAN_MODALS)
 # Table headers of each page family, as printed on the sites.
 HEADER_TABLE_CELLS = {
@@ -315,8 +317,16 @@ def _aggregator(root: h.Element) -> list[dict]:
     return out
 
 
-def extract_page(layout: str, kind: str, url: str, html: str) -> list[tuple[str, dict]]:
-    """Records of one usable page: a list of (record type, fields), ending with its ``page`` record."""
+def extract_page(layout: str, kind: str, url: str, html: str | None) -> list[tuple[str, dict]]:
+    """Records of one page copy: a list of (record type, fields), ending with its ``page`` record.
+
+    A copy without html or without a closing ``</html>`` is not parsed; its ``page`` record
+    carries ``no_html`` or ``truncated``.
+    """
+    if html is None:
+        return [("page", {"error": "no_html"})]
+    if USABLE_MARK not in html:
+        return [("page", {"error": "truncated"})]
     try:
         root = h.parse(html)
         records: list[tuple[str, dict]] = []
@@ -395,10 +405,14 @@ def route_pages(pages: DataFrame, registry: DataFrame) -> DataFrame:
 
 def usable(routed: DataFrame) -> DataFrame:
     """Usable page copies (html present and complete) with their length and content hash."""
-    return (
-        routed.where(F.col("html").isNotNull() & F.col("html").contains("</html>"))
-        .withColumn("page_len", F.length("html"))
-        .withColumn("page_hash", F.xxhash64("html"))
+    return with_copy_id(routed.where(F.col("html").isNotNull() & F.col("html").contains(USABLE_MARK)))
+
+
+def with_copy_id(routed: DataFrame) -> DataFrame:
+    """Add ``page_len`` and ``page_hash`` (null for unusable copies), which rank re-captured copies."""
+    ok = F.col("html").isNotNull() & F.col("html").contains(USABLE_MARK)
+    return routed.withColumn("page_len", F.when(ok, F.length("html"))).withColumn(
+        "page_hash", F.when(ok, F.xxhash64("html"))
     )
 
 
@@ -411,18 +425,46 @@ def extract_records(routed: DataFrame) -> DataFrame:
     return choose_copies(page_records(routed))
 
 
-def page_records(routed: DataFrame) -> DataFrame:
-    """Records of every usable page copy (re-captures not yet resolved)."""
+def page_records(routed: DataFrame, include_unusable: bool = False) -> DataFrame:
+    """Records of every page copy (re-captures not yet resolved).
+
+    By default only usable copies are read. With ``include_unusable`` every copy goes through
+    the pass, unusable ones as a single unparsed ``page`` record, so page errors can be reported
+    from the same single read of the html.
+    """
     ship_code()
-    pages = spread_if_narrow(usable(routed).select(*PASS_THROUGH[:5], "html", "page_len", "page_hash"), *PAGE_KEY)
+    pages = usable(routed) if not include_unusable else with_copy_id(routed)
+    pages = spread_if_narrow(pages.select(*PASS_THROUGH[:5], "html", "page_len", "page_hash"), *PAGE_KEY)
     return pages.mapInArrow(_extract_batches, RECORD_DDL)
 
 
+def page_errors(records: DataFrame) -> DataFrame:
+    """One row per page (source, run, URL, kind) that yields no data, with its reason.
+
+    Works on the ``page`` records of :func:`page_records` with ``include_unusable``: a page
+    without a usable copy is ``no_html`` when no copy has html, else ``truncated``; a page with
+    a usable copy takes the reason of the copy that :func:`choose_copies` would keep.
+    """
+    pages = records.where(F.col("record") == "page")
+    per_page = pages.groupBy("source", "retrieved", "page_url", "kind").agg(
+        F.max(F.col("page_len").isNotNull()).alias("has_usable"),
+        F.min(F.col("error") == F.lit("no_html")).alias("all_no_html"),
+        F.max_by("error", F.struct("page_len", "page_hash")).alias("chosen_error"),
+    )
+    error = F.when(~F.col("has_usable"), F.when(F.col("all_no_html"), "no_html").otherwise("truncated")).otherwise(
+        F.col("chosen_error")
+    )
+    return per_page.select("source", "retrieved", "page_url", "kind", error.alias("error")).where(
+        F.col("error").isNotNull()
+    )
+
+
 def choose_copies(raw: DataFrame) -> DataFrame:
     """Keep the records of one copy per page: the longest html, ties broken by content hash."""
     copy = F.struct("page_len", "page_hash")
     chosen = F.max(F.when(F.col("record") == "page", copy)).over(Window.partitionBy(*PAGE_KEY))
-    kept = raw.withColumn("_chosen", chosen).where(copy == F.col("_chosen")).drop("_chosen")
+    kept = raw.where(F.col("page_len").isNotNull()).withColumn("_chosen", chosen)
+    kept = kept.where(copy == F.col("_chosen")).drop("_chosen")
     # Byte-identical re-captures tie on length and hash and yield identical records; keep one.
     # The window's partitioning by page key already clusters these rows, so this adds no shuffle.
     return kept.dropDuplicates(PAGE_KEY + ["kind", "record", "row_pos"])

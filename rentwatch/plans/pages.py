@@ -49,25 +49,10 @@ def route_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_extraction_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages that cannot yield data, one reason each: no_html, truncated, no_units or no_terms.
 
-    Presence of html and of a closing tag is aggregated map-side per page (only two booleans per
-    page are shuffled); pages with a usable copy are then checked by the page pass itself.
+    Every copy of every page goes through one page pass (unusable copies unparsed), and the
+    reasons are aggregated from its small per-copy records, so the html is read once.
     """
-    routed = _routed(spark, tables_dir)
-    group = ["source", "retrieved", "page_url", "kind"]
-    presence = routed.groupBy(*group).agg(
-        F.max(F.col("html").isNotNull()).alias("has_html"),
-        F.max(F.coalesce(F.col("html").contains("</html>"), F.lit(False))).alias("complete"),
-    )
-    unusable = presence.where(~F.col("complete")).select(
-        *group, F.when(~F.col("has_html"), F.lit("no_html")).otherwise(F.lit("truncated")).alias("error")
-    )
-    checked = (
-        ex.extract_records(routed)
-        .where((F.col("record") == "page") & F.col("error").isNotNull())
-        .select(*group, "error")
-        .distinct()
-    )
-    return unusable.unionByName(checked)
+    return ex.page_errors(ex.page_records(_routed(spark, tables_dir), include_unusable=True))
 
 
 def extract_html_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,11 +267,12 @@ def ingest(
     Writes under ``out_dir`` (a new run folder under the shared folder by default): ``history``
     (accepted rows appended, partitioned by capture day), ``quarantine`` (rejected rows with
     reasons), ``daily_csv`` (one CSV per source and day, a same-day rerun replacing it) and
-    ``page_errors`` (unusable pages). The extracted records are checkpointed once, so the page
-    pass runs a single time for all outputs. Returns the accepted rows.
+    ``page_errors`` (pages that yield no data, with a reason). The records of the page pass are
+    checkpointed once, so the html is read a single time for all outputs. Returns the accepted rows.
     """
     out_dir = out_dir or run_dir(spark, name)
-    records = materialize(ex.extract_records(routed))
+    all_records = materialize(ex.page_records(routed, include_unusable=True))
+    records = ex.choose_copies(all_records)
     raw = raw_units(records, registry).join(registry.select("source", "apartment"), "source")
     accepted, rejected = va.split_valid(nz.canonical(raw), strict=strict)
     accepted = accepted.select(*CANONICAL_COLUMNS)
@@ -294,10 +280,7 @@ def ingest(
     hs.write_quarantine(rejected.select(*KEY, "reasons"), f"{out_dir}/quarantine")
     hs.append_history(spark, accepted, f"{out_dir}/history")
     hs.export_daily_csv(spark, accepted, f"{out_dir}/daily_csv")
-    errors = records.where((F.col("record") == "page") & F.col("error").isNotNull()).select(
-        "source", "retrieved", "page_url", "kind", "error"
-    )
-    errors.write.mode("append").parquet(f"{out_dir}/page_errors")
+    ex.page_errors(all_records).write.mode("append").parquet(f"{out_dir}/page_errors")
     return accepted
 
 
