@@ -155,3 +155,16 @@ def unit_rent_changes(history: DataFrame) -> DataFrame:
         F.col("rent").alias("new_rent"),
         (F.col("rent") - F.col("old_rent")).alias("change"),
     )
+
+
+def price_cuts_by_building(history: DataFrame) -> DataFrame:
+    """Asking-rent cuts and raises per building and week (weeks start on Monday), from rent changes."""
+    changes = unit_rent_changes(history).withColumn("week_start", F.trunc(F.to_date("retrieved"), "week"))
+    cut = F.col("change") < 0
+    return changes.groupBy("apartment", "week_start").agg(
+        F.count(F.lit(1)).alias("n_changes"),
+        F.count(F.when(cut, F.lit(1))).alias("n_cuts"),
+        F.count(F.when(F.col("change") > 0, F.lit(1))).alias("n_raises"),
+        F.avg(F.when(cut, F.col("change"))).alias("avg_cut"),
+        F.avg(F.when(cut & (F.col("old_rent") > 0), F.col("change") / F.col("old_rent"))).alias("avg_cut_share"),
+    )

@@ -213,3 +213,32 @@ def rent_forecast(history: DataFrame, by: str = "apartment", horizon_days: int =
         target.alias("forecast_date"),
         (F.col("recent_level") + weight * F.coalesce(slope, F.lit(0.0)) * step).alias("forecast_rent"),
     )
+
+
+def rent_index_by_beds(history: DataFrame, base: float = 100.0) -> DataFrame:
+    """Same-unit rent index per bed class, free of changes in which units are listed.
+
+    Each unit contributes one priced rent per capture day (its last run that day). On every day
+    a unit is priced again, its log change since its previous priced day is a pair; a class's
+    daily mean log change over its pairs is chained into an index that starts at ``base``. Only
+    the per-unit lag window touches row-level data, partitioned by unit.
+    """
+    order = F.struct("retrieved", "rent")
+    unit_day = (
+        history.where(F.col("rent").isNotNull() & (F.col("rent") > 0))
+        .groupBy("apartment", "unit", "retrieved_date")
+        .agg(F.max_by("rent", order).alias("day_rent"), F.max_by("beds", order).alias("beds"))
+    )
+    by_unit = Window.partitionBy("apartment", "unit").orderBy("retrieved_date")
+    changes = unit_day.withColumn("log_change", F.log(F.col("day_rent") / F.lag("day_rent").over(by_unit)))
+    daily = changes.groupBy("beds", "retrieved_date").agg(
+        F.count("log_change").alias("n_pairs"), F.avg("log_change").alias("mean_log_change")
+    )
+    running = Window.partitionBy("beds").orderBy("retrieved_date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select(
+        "beds",
+        "retrieved_date",
+        "n_pairs",
+        "mean_log_change",
+        (F.lit(base) * F.exp(F.sum(F.coalesce("mean_log_change", F.lit(0.0))).over(running))).alias("rent_index"),
+    )

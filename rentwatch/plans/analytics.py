@@ -195,3 +195,13 @@ def export_history_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Dump the whole history, id included, to headed CSV and return the dump read back."""
     out_dir = out_dir or f"{run_dir(spark, 'export_history_csv')}/history_csv"
     return hs.export_history_csv(spark, read_history(spark, tables_dir), out_dir)
+
+
+def rent_index_by_beds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Same-unit rent index per bed class (base 100 on each class's first day)."""
+    return rt.rent_index_by_beds(read_history(spark, tables_dir))
+
+
+def price_cuts_by_building(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly asking-rent cuts and raises per building, a demand signal."""
+    return ep.price_cuts_by_building(read_history(spark, tables_dir))
