@@ -90,3 +90,36 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Target bytes of one shuffle partition or input split; AQE coalesces below and splits skew above.
+PARTITION_BYTES = 256 * 1024 * 1024
+# Rows per Arrow batch handed to the Python page pass: pages are large strings, so batches are
+# kept small enough that a batch of the largest pages stays well inside executor memory.
+PAGE_BATCH_ROWS = 500
+
+
+def cluster_settings(total_cores: int, largest_shuffle_bytes: int | None = None) -> dict[str, str]:
+    """Spark settings for a cluster run of these jobs.
+
+    ``spark.sql.shuffle.partitions`` starts at three tasks per core, or at one partition per
+    ``PARTITION_BYTES`` of the largest expected shuffle when that is larger (a full-history
+    backfill); adaptive execution then coalesces small partitions and splits skewed ones. Input
+    splits are ``PARTITION_BYTES``. Broadcast joins stay capped by the threshold, so only sides
+    whose measured size is small (the site registry, per-building maxima) are broadcast.
+    """
+    partitions = total_cores * 3
+    if largest_shuffle_bytes:
+        partitions = max(partitions, -(-largest_shuffle_bytes // PARTITION_BYTES))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(PAGE_BATCH_ROWS),
+        "spark.sql.session.timeZone": "UTC",
+    }
