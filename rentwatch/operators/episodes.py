@@ -35,9 +35,9 @@ def unit_days(history: DataFrame) -> DataFrame:
     )
 
 
-def numbered_unit_days(history: DataFrame) -> DataFrame:
-    """Unit days joined to their building's run numbering."""
-    runs = run_days(history)
+def numbered_unit_days(history: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """Unit days joined to their building's run numbering (``runs`` from :func:`run_days`)."""
+    runs = run_days(history) if runs is None else runs
     return unit_days(history).join(runs, ["apartment", "retrieved_date"])
 
 
@@ -87,8 +87,8 @@ def days_on_market_by_building(history: DataFrame) -> DataFrame:
     )
 
 
-def _with_unit_neighbours(history: DataFrame) -> DataFrame:
-    rows = numbered_unit_days(history)
+def _with_unit_neighbours(history: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    rows = numbered_unit_days(history, runs)
     by_unit = Window.partitionBy("apartment", "unit").orderBy("run_no")
     return rows.withColumn("unit_next_run", F.lead("run_no").over(by_unit)).withColumn(
         "unit_prev_run", F.lag("run_no").over(by_unit)
@@ -107,29 +107,33 @@ def delisted_units(history: DataFrame) -> DataFrame:
 
 
 def new_listings_by_day(history: DataFrame) -> DataFrame:
-    """Per building run day after its first: units new since the previous run day, and units gone."""
+    """Per building run day after its first: units new since the previous run day, and units gone.
+
+    Each unit day contributes in one pass: "new" to its own run day when the unit was absent on
+    the previous one, and "gone" to the next run day when the unit is absent from it. One
+    aggregation sums both, and a left join onto the run days fills zeros.
+    """
     runs = run_days(history)
-    rows = _with_unit_neighbours(history)
-    new = (
-        rows.where(
-            (F.col("run_no") > 1)
-            & (F.col("unit_prev_run").isNull() | (F.col("unit_prev_run") != F.col("run_no") - 1))
-        )
-        .groupBy("apartment", "run_no")
-        .agg(F.count(F.lit(1)).alias("n_new"))
+    rows = _with_unit_neighbours(history, runs)
+    is_new = (F.col("run_no") > 1) & (
+        F.col("unit_prev_run").isNull() | (F.col("unit_prev_run") != F.col("run_no") - 1)
     )
-    gone = (
-        rows.where(
-            (F.col("run_no") < F.col("last_run_no"))
-            & (F.col("unit_next_run").isNull() | (F.col("unit_next_run") != F.col("run_no") + 1))
-        )
-        .groupBy("apartment", (F.col("run_no") + 1).alias("run_no"))
-        .agg(F.count(F.lit(1)).alias("n_gone"))
+    is_gone = (F.col("run_no") < F.col("last_run_no")) & (
+        F.col("unit_next_run").isNull() | (F.col("unit_next_run") != F.col("run_no") + 1)
     )
+    contributions = rows.select(
+        "apartment",
+        F.explode(
+            F.array(
+                F.struct(F.col("run_no").alias("run_no"), is_new.cast("long").alias("new"), F.lit(0).cast("long").alias("gone")),
+                F.struct((F.col("run_no") + 1).alias("run_no"), F.lit(0).cast("long").alias("new"), is_gone.cast("long").alias("gone")),
+            )
+        ).alias("c"),
+    ).select("apartment", "c.*")
+    totals = contributions.groupBy("apartment", "run_no").agg(F.sum("new").alias("n_new"), F.sum("gone").alias("n_gone"))
     return (
         runs.where(F.col("run_no") > 1)
-        .join(new, ["apartment", "run_no"], "left")
-        .join(gone, ["apartment", "run_no"], "left")
+        .join(totals, ["apartment", "run_no"], "left")
         .select(
             "apartment",
             "retrieved_date",
