@@ -400,7 +400,8 @@ def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def route_pages(pages: DataFrame, registry: DataFrame) -> DataFrame:
     """Tag each page with its building, layout and enabled flag; pages of unknown sources drop out."""
-    return pages.join(registry.select("source", "apartment", "layout", "enabled"), "source")
+    routed = pages.join(registry.select("source", "apartment", "layout", "enabled"), "source")
+    return spread_if_narrow(routed, *PAGE_KEY, probe=pages)
 
 
 def usable(routed: DataFrame) -> DataFrame:
@@ -434,7 +435,7 @@ def page_records(routed: DataFrame, include_unusable: bool = False) -> DataFrame
     """
     ship_code()
     pages = usable(routed) if not include_unusable else with_copy_id(routed)
-    pages = spread_if_narrow(pages.select(*PASS_THROUGH[:5], "html", "page_len", "page_hash"), *PAGE_KEY)
+    pages = pages.select(*PASS_THROUGH[:5], "html", "page_len", "page_hash")
     return pages.mapInArrow(_extract_batches, RECORD_DDL)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread_if_narrow(df: DataFrame, *keys: str) -> DataFrame:
+def spread_if_narrow(df: DataFrame, *keys: str, probe: DataFrame | None = None) -> DataFrame:
     """Hash-partition ``df`` by ``keys`` when it has fewer partitions than the cluster has cores.
 
     A table stored as many files is read in many splits and is returned unchanged (no shuffle).
@@ -13,7 +13,10 @@ def spread_if_narrow(df: DataFrame, *keys: str) -> DataFrame:
     per-row work that follows use every core. Partitioning by a key that later steps group or
     join on also lets those steps reuse the partitioning.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        if (df if probe is None else probe).rdd.getNumPartitions() >= target:
+            return df
+    except Exception:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)

@@ -274,7 +274,9 @@ def ingest(
     all_records = materialize(ex.page_records(routed, include_unusable=True))
     records = ex.choose_copies(all_records)
     raw = raw_units(records, registry).join(registry.select("source", "apartment"), "source")
-    accepted, rejected = va.split_valid(nz.canonical(raw), strict=strict)
+    # Validate once; the quarantine, history and CSV writes all read the checkpointed rows.
+    checked = materialize(va.with_reasons(nz.canonical(raw)))
+    accepted, rejected = va.split_valid(checked, strict=strict, checked=checked)
     accepted = accepted.select(*CANONICAL_COLUMNS)
 
     hs.write_quarantine(rejected.select(*KEY, "reasons"), f"{out_dir}/quarantine")
