@@ -140,23 +140,55 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
     )
 
 
+# Rows per file of one daily CSV folder; a (source, day) run larger than this is split into
+# several files written by several tasks, so no single task writes a hot folder alone.
+ROWS_PER_DAILY_FILE = 1_000_000
+
+
+def _last_runs(rows: DataFrame) -> DataFrame:
+    """Rows of the last run per source and capture day, with that run's row count as ``run_rows``.
+
+    The counts come from a partial (map-side) aggregation on (source, day, run); the per-day pick
+    of the last run is a second aggregation over one row per run.
+    """
+    days = rows.withColumn("retrieved_date", F.to_date("retrieved"))
+    runs = days.groupBy("source", "retrieved_date", "retrieved").agg(F.count(F.lit(1)).alias("run_rows"))
+    latest = runs.groupBy("source", "retrieved_date").agg(
+        F.max("retrieved").alias("retrieved"), F.max_by("run_rows", "retrieved").alias("run_rows")
+    )
+    return days.join(latest, ["source", "retrieved_date", "retrieved"])
+
+
 def last_run_per_source_day(rows: DataFrame) -> DataFrame:
     """Keep, per source and capture day, only the rows of the last run (largest ``retrieved``)."""
-    days = rows.withColumn("retrieved_date", F.to_date("retrieved"))
-    latest = days.groupBy("source", "retrieved_date").agg(F.max("retrieved").alias("retrieved"))
-    return days.join(latest, ["source", "retrieved_date", "retrieved"], "left_semi")
+    return _last_runs(rows).drop("run_rows")
+
+
+def spread_over_folders(rows: DataFrame, folder_keys: list[str], folder_rows: str, rows_per_file: int) -> DataFrame:
+    """Hash-partition rows for a partitioned write so the write tasks share the output folders.
+
+    Writing many small folders costs per file, not per byte, so the rows are spread over
+    ``spark.sql.shuffle.partitions`` tasks by folder (an explicit count, which adaptive execution
+    keeps instead of coalescing a few megabytes into one task). A folder of more than
+    ``rows_per_file`` rows (column ``folder_rows``) is split by a content hash into that many
+    parts, each its own task and file, so a hot folder never lands on one task.
+    """
+    parts = F.greatest(F.lit(1), F.ceil(F.col(folder_rows) / F.lit(rows_per_file)))
+    values = [F.col(c) for c in rows.columns if c != folder_rows]
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.withColumn("_part", F.pmod(F.xxhash64(*values), parts))
+    return spread.repartition(tasks, *folder_keys, "_part").drop("_part", folder_rows)
 
 
 def export_daily_csv(spark: SparkSession, accepted: DataFrame, out_dir: str) -> DataFrame:
     """One headed CSV folder per source and capture day; a same-day rerun replaces that day's folder.
 
-    Rows are rebalanced by (source, day) so each folder is written as one file (split only if a
-    folder would exceed the advisory partition size); only the folders present in this batch are
-    replaced (dynamic partition overwrite). Returns the files
-    read back with their declared schema.
+    Each folder holds the last run of that source and day, written as one file unless the run
+    exceeds ``ROWS_PER_DAILY_FILE`` rows; only the folders present in this batch are replaced
+    (dynamic partition overwrite). Returns the files read back with their declared schema.
     """
-    daily = last_run_per_source_day(accepted)
-    out = daily.select(*DAILY_CSV_COLUMNS).hint("rebalance", "source", "retrieved_date")
+    daily = _last_runs(accepted).select(*DAILY_CSV_COLUMNS, "run_rows")
+    out = spread_over_folders(daily, ["source", "retrieved_date"], "run_rows", ROWS_PER_DAILY_FILE)
     write_csv(out, out_dir, partition_by=["source", "retrieved_date"])
     return read_csv(spark, out_dir, DAILY_CSV).select(*DAILY_CSV_COLUMNS)
 

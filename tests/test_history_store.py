@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -97,3 +98,28 @@ def test_create_history_makes_an_empty_typed_table_and_refuses_to_replace(spark,
         hs.create_history(spark, path)
     added = hs.append_history(spark, rows(spark, [("a", T1, 0, "0907", 2000.0)]), path)
     assert added.count() == 1
+
+
+def test_spread_splits_only_oversized_folders_and_keeps_every_row(spark, scratch):
+    # Folder "hot" holds 7 rows and is split into ceil(7 / 2) = 4 parts; "cold" stays one file.
+    data = [("hot", i, 7) for i in range(7)] + [("cold", 100, 1)]
+    df = spark.createDataFrame(data, "folder string, v int, folder_rows long")
+    spread = hs.spread_over_folders(df, ["folder"], "folder_rows", 2)
+    assert spread.columns == ["folder", "v"]
+    assert sorted(spread.collect()) == sorted(df.drop("folder_rows").collect())
+    out = f"{scratch}/spread"
+    spread.write.partitionBy("folder").csv(out)
+    files = {f: len(list((Path(out) / f"folder={f}").glob("*.csv"))) for f in ("hot", "cold")}
+    assert files["cold"] == 1 and 1 < files["hot"] <= 4
+
+
+def test_last_run_per_source_day_matches_brute_force(spark):
+    batch = rows(spark, [("a", T1, 0, "0001", 1.0), ("a", T2, 0, "0002", 2.0), ("a", T2, 1, "0006", 2.0), ("b", T1, 0, "0004", 4.0)])
+    got = sorted((r.source, r.unit) for r in hs.last_run_per_source_day(batch).collect())
+    data = batch.collect()
+    last = {}
+    for r in data:
+        key = (r.source, r.retrieved.date())
+        last[key] = max(last.get(key, r.retrieved), r.retrieved)
+    want = sorted((r.source, r.unit) for r in data if r.retrieved == last[(r.source, r.retrieved.date())])
+    assert got == want == [("a", "0002"), ("a", "0006"), ("b", "0004")]
