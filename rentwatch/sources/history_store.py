@@ -59,13 +59,17 @@ DAILY_CSV_COLUMNS = [
 ]
 
 
+# Rows per file of one capture-day folder of the history or the quarantine.
+ROWS_PER_DAY_FILE = 2_000_000
+
+
 def balanced_by_day(rows: DataFrame) -> DataFrame:
-    """Group rows by capture day before a partitioned write, so each day gets few, full files.
+    """Spread rows over the write tasks by capture day, so each day gets few, full files.
 
-    The REBALANCE hint lets adaptive execution size the write tasks: small days are combined
-    and a day holding a large share of the rows is split over several tasks instead of one.
+    Days are shared out over the shuffle partitions; a day of more than ``ROWS_PER_DAY_FILE``
+    rows is split over several tasks and files instead of landing on one task.
     """
-    return rows.hint("rebalance", "retrieved_date")
+    return spread_over_folders(rows, ["retrieved_date"], None, ROWS_PER_DAY_FILE)
 
 
 def lineage_id() -> F.Column:
@@ -164,15 +168,25 @@ def last_run_per_source_day(rows: DataFrame) -> DataFrame:
     return _last_runs(rows).drop("run_rows")
 
 
-def spread_over_folders(rows: DataFrame, folder_keys: list[str], folder_rows: str, rows_per_file: int) -> DataFrame:
+def spread_over_folders(
+    rows: DataFrame, folder_keys: list[str], folder_rows: str | None, rows_per_file: int
+) -> DataFrame:
     """Hash-partition rows for a partitioned write so the write tasks share the output folders.
 
     Writing many small folders costs per file, not per byte, so the rows are spread over
     ``spark.sql.shuffle.partitions`` tasks by folder (an explicit count, which adaptive execution
     keeps instead of coalescing a few megabytes into one task). A folder of more than
-    ``rows_per_file`` rows (column ``folder_rows``) is split by a content hash into that many
-    parts, each its own task and file, so a hot folder never lands on one task.
+    ``rows_per_file`` rows is split by a content hash into that many parts, each its own task
+    and file, so a hot folder never lands on one task. The folder sizes come from the column
+    ``folder_rows`` when the caller has them, else from a partial aggregation per folder (one
+    row per folder) joined back null-safely, so rows with a null folder key are kept.
     """
+    if folder_rows is None:
+        folder_rows = "_folder_rows"
+        counts = rows.groupBy(*folder_keys).agg(F.count(F.lit(1)).alias(folder_rows))
+        counts = counts.select(*[F.col(k).alias(f"_key_{k}") for k in folder_keys], folder_rows)
+        on = [rows[k].eqNullSafe(counts[f"_key_{k}"]) for k in folder_keys]
+        rows = rows.join(counts, on).drop(*[f"_key_{k}" for k in folder_keys])
     parts = F.greatest(F.lit(1), F.ceil(F.col(folder_rows) / F.lit(rows_per_file)))
     values = [F.col(c) for c in rows.columns if c != folder_rows]
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

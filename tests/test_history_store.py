@@ -123,3 +123,11 @@ def test_last_run_per_source_day_matches_brute_force(spark):
         last[key] = max(last.get(key, r.retrieved), r.retrieved)
     want = sorted((r.source, r.unit) for r in data if r.retrieved == last[(r.source, r.retrieved.date())])
     assert got == want == [("a", "0002"), ("a", "0006"), ("b", "0004")]
+
+
+def test_day_spread_keeps_rows_without_a_day(spark):
+    data = [(dt.date(2024, 2, 1), 1), (dt.date(2024, 2, 1), 2), (None, 3), (None, 3), (dt.date(2024, 2, 2), 4)]
+    df = spark.createDataFrame(data, "retrieved_date date, v int")
+    spread = hs.balanced_by_day(df)
+    assert spread.columns == ["retrieved_date", "v"]
+    assert sorted(spread.collect(), key=str) == sorted(df.collect(), key=str)
