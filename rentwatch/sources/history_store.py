@@ -14,6 +14,7 @@ from pyspark.sql.types import DateType, IntegerType, StringType, StructField, St
 
 from rentwatch import schemas
 from rentwatch.config import materialize
+from rentwatch.operators.partitioning import spread_if_narrow
 from rentwatch.sources.sinks import read_csv, write_csv
 
 LINEAGE_KEY = ["source", "retrieved", "page_url", "row_pos"]
@@ -208,6 +209,10 @@ def export_daily_csv(spark: SparkSession, accepted: DataFrame, out_dir: str) ->
 
 
 def export_history_csv(spark: SparkSession, history: DataFrame, out_dir: str) -> DataFrame:
-    """Dump the whole history (id included) as headed CSV, replacing any earlier dump."""
-    write_csv(history.select(*schemas.HISTORY_COLUMNS), out_dir)
+    """Dump the whole history (id included) as headed CSV, replacing any earlier dump.
+
+    A history read in fewer splits than there are cores is first spread by ``id``, so the dump
+    is written, and read back, as several files in parallel rather than one.
+    """
+    write_csv(spread_if_narrow(history.select(*schemas.HISTORY_COLUMNS), "id"), out_dir)
     return read_csv(spark, out_dir, schemas.HISTORY)
