@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentwatch.functions import timestamp_ntz_literal
+from rentwatch.operators.ranking import global_row_number
 
 DEFAULT_AS_OF = dt.date(2024, 6, 30)
 DEFAULT_SOON_DAYS = 5
@@ -81,15 +82,12 @@ def building_beds_pivot(snap: DataFrame) -> DataFrame:
 def buildings_ranked_by_units(snap: DataFrame) -> DataFrame:
     """Buildings by snapshot row count, largest first, ties by name; ``rank`` is 1, 2, 3, ...
 
-    The ranking window sees one row per building (the aggregate), never the history rows.
+    The ranking reads one row per building (the aggregate), never the history rows, and numbers
+    them with a distributed sort rather than a window over one task.
     """
     counts = units_by_building(snap)
-    order = Window.orderBy(F.desc("n_units"), F.asc("apartment"))
-    return (
-        counts.withColumn("rank", F.row_number().over(order).cast("int"))
-        .select("rank", "apartment", "n_units")
-        .orderBy("rank")
-    )
+    ranked = global_row_number(counts, [F.desc("n_units"), F.asc("apartment")], "rank")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "apartment", "n_units").orderBy("rank")
 
 
 def daily_units_by_building(history: DataFrame) -> DataFrame:
