@@ -2,8 +2,9 @@
 
 The history is Parquet partitioned by ``retrieved_date``. Appends are idempotent: each row's
 ``id`` is a 64-bit hash of its lineage key (source, retrieved, page_url, row_pos), and rows
-whose id is already stored in the same capture-day partition are skipped. Only the partitions a
-batch touches are read for that check (dynamic partition pruning on ``retrieved_date``).
+whose id and lineage key are already stored in the same capture-day partition are skipped. Only
+the partitions a batch touches are read for that check (dynamic partition pruning on
+``retrieved_date``).
 """
 
 from __future__ import annotations
@@ -79,16 +80,26 @@ def lineage_id() -> F.Column:
 
 
 def one_row_per_key(rows: DataFrame) -> DataFrame:
-    """One row per lineage id: the most complete one (most non-null values), ties by content hash.
+    """One row per lineage key: the most complete one (most non-null values), ties by content hash.
 
     Re-captured rows of one key may differ (a value lost in one copy); the history keeps a single,
-    deterministic row per key whichever copy arrives first.
+    deterministic row per key whichever copy arrives first. Rows are grouped on the id and the
+    full lineage key, so two keys whose ids happen to collide are never merged.
     """
-    values = [c for c in rows.columns if c != "id"]
+    keys = ["id"] + LINEAGE_KEY
+    values = [c for c in rows.columns if c not in keys]
     completeness = sum(F.col(c).isNotNull().cast("int") for c in values)
     rank = F.struct(completeness.alias("filled"), F.xxhash64(*[F.col(c) for c in values]).alias("h"))
-    best = rows.groupBy("id").agg(F.max_by(F.struct(*[F.col(c) for c in values]), rank).alias("row"))
-    return best.select("id", "row.*").select(*rows.columns)
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in values]), rank).alias("row"))
+    return best.select(*keys, "row.*").select(*rows.columns)
+
+
+def same_stored_row(rows: DataFrame, stored: DataFrame) -> F.Column:
+    """Join condition: same capture day, id and lineage key (null-safe), for exact skips."""
+    condition = (rows["retrieved_date"] == stored["retrieved_date"]) & (rows["id"] == stored["id"])
+    for k in LINEAGE_KEY:
+        condition = condition & rows[k].eqNullSafe(stored[k])
+    return condition
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -107,20 +118,21 @@ def append_history(spark: SparkSession, accepted: DataFrame, path: str) -> DataF
     """Append accepted canonical rows (with lineage columns) to the history at ``path``.
 
     Returns the rows this call added, read back from the history (history columns and
-    ``retrieved_date``). Appending the same rows again
-    adds nothing. The new rows are checkpointed to the shared checkpoint folder before the write,
+    ``retrieved_date``). Appending the same rows again adds nothing. A row counts as stored when
+    its capture day, id and whole lineage key match, so an id collision never skips a row. The new rows are checkpointed to the shared checkpoint folder before the write,
     so the returned read-back refers to exactly the rows written even though the anti-join that
     chose them would now find them present.
     """
     rows = one_row_per_key(accepted.withColumn("id", lineage_id()).withColumn("retrieved_date", F.to_date("retrieved")))
     if _path_exists(spark, path):
-        stored = read_stored_history(spark, path).select("retrieved_date", "id")
+        stored = read_stored_history(spark, path).select("retrieved_date", "id", *LINEAGE_KEY)
         touched = stored.join(rows.select("retrieved_date").distinct(), "retrieved_date", "left_semi")
-        rows = rows.join(touched, ["retrieved_date", "id"], "left_anti")
+        rows = rows.join(touched, same_stored_row(rows, touched), "left_anti")
     added = materialize(rows.select(*STORED_COLUMNS))
     balanced_by_day(added).write.mode("append").partitionBy("retrieved_date").parquet(path)
     stored = read_stored_history(spark, path)
-    return stored.join(added.select("retrieved_date", "id"), ["retrieved_date", "id"], "left_semi").select(*HISTORY_WITH_DAY)
+    keys = added.select("retrieved_date", "id", *LINEAGE_KEY)
+    return stored.join(keys, same_stored_row(stored, keys), "left_semi").select(*HISTORY_WITH_DAY)
 
 
 def create_history(spark: SparkSession, path: str) -> DataFrame:

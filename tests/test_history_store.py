@@ -131,3 +131,19 @@ def test_day_spread_keeps_rows_without_a_day(spark):
     spread = hs.balanced_by_day(df)
     assert spread.columns == ["retrieved_date", "v"]
     assert sorted(spread.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_colliding_ids_of_different_keys_are_neither_merged_nor_skipped(spark):
+    # Two made-up rows given the same id by hand, as a hash collision would; their keys differ.
+    data = [
+        (7, "a", T1, "https://x.example/", 0, "0001", T1.date()),
+        (7, "a", T1, "https://x.example/", 1, "0002", T1.date()),
+        (7, "a", T1, "https://x.example/", 1, None, T1.date()),
+    ]
+    ddl = "id long, source string, retrieved timestamp_ntz, page_url string, row_pos int, unit string, retrieved_date date"
+    rows_ = spark.createDataFrame(data, ddl)
+    kept = hs.one_row_per_key(rows_)
+    assert sorted((r.row_pos, r.unit) for r in kept.collect()) == [(0, "0001"), (1, "0002")]
+    stored = spark.createDataFrame([data[0]], ddl)
+    fresh = kept.join(stored, hs.same_stored_row(kept, stored), "left_anti")
+    assert [(r.row_pos, r.unit) for r in fresh.collect()] == [(1, "0002")]
