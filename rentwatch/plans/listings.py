@@ -93,6 +93,16 @@ def accepted_and_rejected(spark: SparkSession, tables_dir: str, strict: bool = F
     return va.split_valid(_canonical(spark, tables_dir, distinct_raw=True), strict=strict)
 
 
+def checked_once(spark: SparkSession, tables_dir: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) like :func:`accepted_and_rejected`, validated once and checkpointed.
+
+    For jobs that read the validated rows in more than one branch (several writes, or an
+    aggregate joined back): each branch reads the checkpoint instead of normalising again.
+    """
+    checked = materialize(va.with_reasons(_canonical(spark, tables_dir, distinct_raw=True)))
+    return va.split_valid(checked, strict=strict, checked=checked)
+
+
 def append_history(
     spark: SparkSession,
     tables_dir: str,
@@ -110,8 +120,7 @@ def append_history(
     history_path = history_path or f"{base}/history"
     quarantine_path = quarantine_path or f"{base}/quarantine"
     # Validate once: both the quarantine and the history read the checkpointed rows.
-    checked = materialize(va.with_reasons(_canonical(spark, tables_dir, distinct_raw=True)))
-    accepted, rejected = va.split_valid(checked, strict=strict, checked=checked)
+    accepted, rejected = checked_once(spark, tables_dir, strict=strict)
     write_quarantine = rejected.select("source", "retrieved", "page_url", "row_pos", "reasons")
     hs.write_quarantine(write_quarantine, quarantine_path)
     return hs.append_history(spark, accepted, history_path)
@@ -120,5 +129,6 @@ def append_history(
 def export_daily_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accepted listings as one headed CSV per source and capture day (last run of the day)."""
     out_dir = out_dir or f"{run_dir(spark, 'export_daily_csv')}/daily"
-    accepted, _ = accepted_and_rejected(spark, tables_dir)
+    # The last-run pick aggregates the rows and joins them back: two reads of the validated rows.
+    accepted, _ = checked_once(spark, tables_dir)
     return hs.export_daily_csv(spark, accepted, out_dir)
