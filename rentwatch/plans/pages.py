@@ -362,5 +362,5 @@ def aggregator_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None =
     pages = read_pages(spark, tables_dir).where(F.col("kind") == "index")
     records = materialize(ex.extract_records(ex.route_pages(pages, registry)))
     units = aggregator_units(records.join(registry.select("source", "apartment"), "source"))
-    write_csv(units.hint("rebalance", "source"), out_dir, partition_by=["source"])
+    write_csv(hs.spread_over_folders(units, ["source"], None, hs.ROWS_PER_CSV_FILE), out_dir, partition_by=["source"])
     return units

@@ -157,9 +157,9 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
     )
 
 
-# Rows per file of one daily CSV folder; a (source, day) run larger than this is split into
-# several files written by several tasks, so no single task writes a hot folder alone.
-ROWS_PER_DAILY_FILE = 1_000_000
+# Rows per file of one CSV export folder; a folder (a source and day, or a building) with more
+# rows is split into several files written by several tasks, so no task writes a hot folder alone.
+ROWS_PER_CSV_FILE = 1_000_000
 
 
 def _last_runs(rows: DataFrame) -> DataFrame:
@@ -211,11 +211,11 @@ def export_daily_csv(spark: SparkSession, accepted: DataFrame, out_dir: str) ->
     """One headed CSV folder per source and capture day; a same-day rerun replaces that day's folder.
 
     Each folder holds the last run of that source and day, written as one file unless the run
-    exceeds ``ROWS_PER_DAILY_FILE`` rows; only the folders present in this batch are replaced
+    exceeds ``ROWS_PER_CSV_FILE`` rows; only the folders present in this batch are replaced
     (dynamic partition overwrite). Returns the files read back with their declared schema.
     """
     daily = _last_runs(accepted).select(*DAILY_CSV_COLUMNS, "run_rows")
-    out = spread_over_folders(daily, ["source", "retrieved_date"], "run_rows", ROWS_PER_DAILY_FILE)
+    out = spread_over_folders(daily, ["source", "retrieved_date"], "run_rows", ROWS_PER_CSV_FILE)
     write_csv(out, out_dir, partition_by=["source", "retrieved_date"])
     return read_csv(spark, out_dir, DAILY_CSV).select(*DAILY_CSV_COLUMNS)
 

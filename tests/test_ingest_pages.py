@@ -259,3 +259,13 @@ def test_unusable_page_reasons(spark, tmp_path):
         ("https://u.example/lease/1", "no_terms"),
     }
     assert pages.ingest_all_sources(spark, str(tmp_path)).count() == 0
+
+
+def test_aggregator_sweep_writes_one_folder_per_building_with_every_row(spark, sf001, scratch):
+    out = f"{scratch}/aggregator_csv"
+    units = pages.aggregator_sweep(spark, sf001, out)
+    want = {r.source: r["count"] for r in units.groupBy("source").count().collect()}
+    back = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(out)
+    got = {r.source: r["count"] for r in back.groupBy("source").count().collect()}
+    assert want and got == want
+    assert sorted(p.name for p in Path(out).iterdir() if p.is_dir()) == sorted(f"source={s}" for s in want)
