@@ -24,11 +24,14 @@ def shared_dir(spark: SparkSession) -> str:
             value = None
     if not value:
         value = tempfile.mkdtemp(prefix="rentwatch-")
-        spark.conf.set(CHECKPOINT_KEY, value)
+        # A running session may refuse to change this core setting; the folder is then known
+        # through the SparkContext's checkpoint folder, which later calls read back.
         try:
-            spark.sparkContext.setCheckpointDir(value)
+            spark.conf.set(CHECKPOINT_KEY, value)
         except Exception:
             pass
+        spark.sparkContext.setCheckpointDir(value)
+        value = spark.sparkContext.getCheckpointDir() or value
     return value.rstrip("/")
 
 
