@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rentwatch.config import run_dir
+from rentwatch.llm import bpe
 from rentwatch.llm.columns import read_table
 from rentwatch.llm.exact_dedup import exact_duplicates
+from rentwatch.llm.mixing import mix_sources
 from rentwatch.llm.quality import judge_quality, trusted_documents
+from rentwatch.llm.sharding import assign_shards
+from rentwatch.llm.url_rules import judge_urls
+from rentwatch.llm.warc import plan_records, read_records, write_archives
+
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+HOST_RULES = [
+    ("block", "net/"),
+    ("allow", "example.net/en/"),
+    ("block", "example.com/de/"),
+    ("allow", "org/fr/"),
+]
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,3 +36,56 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     trusted = trusted_documents(read_table(spark, tables_dir, "labels"))
     judged = judge_quality(read_table(spark, tables_dir, "documents"), trusted)
     return judged.drop("n_bytes", "hash_a", "hash_b")
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page URL judged by the listed host rules, then by rules mined from labelled pages.
+
+    A page is bad if ``labels`` calls the document of the same number low in quality or toxic.
+    """
+    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    labels = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("page_id"), bad.alias("bad"))
+    return judge_urls(read_table(spark, tables_dir, "pages"), labels, HOST_RULES)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document the weighted mix of sources takes."""
+    return mix_sources(read_table(spark, tables_dir, "documents")).drop("source")
+
+
+def tokenized_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded to BPE token ids and decoded again, as counts and digests.
+
+    The rank file is read from ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
+    """
+    ranks = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    docs = read_table(spark, tables_dir, "documents")
+    encoded = docs.select("doc_id", bpe.encode_text(F.col("text"), ranks).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", bpe.decode_ids(F.col("ids"), ranks).alias("decoded"))
+    return decoded.select(
+        "doc_id",
+        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back through their index."""
+    pages = read_table(spark, tables_dir, "pages")
+    folder = run_dir(spark, "page_archives")
+    index = write_archives(plan_records(pages), folder)
+    kind = pages.schema["page_id"].dataType
+    return read_records(index, folder).select(
+        F.col("record_key").cast(kind).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"),
+        "url",
+    )
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document placed in one of 16 shards by a reproducible shuffle."""
+    return assign_shards(read_table(spark, tables_dir, "documents"), shards=16)

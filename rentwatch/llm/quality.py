@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentwatch.config import materialize
 from rentwatch.llm.columns import bind, text_or_empty, words
 
 # Hash buckets for words and word pairs: the size of the weight table that every task gets.
@@ -115,12 +116,11 @@ def ngram_weights(texts: DataFrame, target: DataFrame) -> DataFrame:
     marked = texts.join(F.broadcast(trusted), F.col("doc_id") == F.col("trusted"), "left").select(
         F.col("trusted").isNotNull().cast("bigint").alias("good"), words(F.col("text")).alias("words")
     )
-    counts = (
+    counts = materialize(
         _word_rows(marked, "good")
         .select("good", F.explode(F.array("one", "two")).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("raw"), F.sum("good").alias("good"))
-        .checkpoint()
     )
     totals = counts.agg(F.coalesce(F.sum("raw"), F.lit(1)), F.coalesce(F.sum("good"), F.lit(0))).first()
     raw_share = F.col("raw") / F.lit(float(totals[0]))
