@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pieces and token pairs remembered per Python worker before their memory is started afresh.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -34,13 +34,18 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+def read_tokens(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of every token id."""
+    pairs = (line.split() for line in rank_file.splitlines() if line)
+    return {int(rank): base64.b64decode(token) for token, rank in pairs}
+
+
 class Encoder:
     """BPE by backtracking over longest matches, for one table of token ranks."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
-        pairs = (line.split() for line in rank_file.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.token = {rank: token for token, rank in self.ranks.items()}
+        self.token = read_tokens(rank_file)
+        self.ranks = {token: rank for rank, token in self.token.items()}
         self.split = regex.compile(pattern)
         self.shorter: dict[int, int] = {}
         self.halves: dict[int, tuple[int, int]] = {}
@@ -146,9 +151,10 @@ class Encoder:
             found.append(ids)
         return b"".join(found)
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that packed token ids stand for."""
-        return b"".join(map(self.token.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+def unpack(ids: bytes, token: dict[int, bytes]) -> bytes:
+    """The bytes that packed token ids stand for."""
+    return b"".join(map(token.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 @functools.lru_cache(maxsize=2)
@@ -176,8 +182,8 @@ def decode_ids(ids: Column, rank_file: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(rank_file, SPLIT_PATTERN)
+        token = read_tokens(rank_file)
         for packed in batches:
-            yield pa.array([encoder.decode(x.as_py() or b"") for x in packed], pa.binary())
+            yield pa.array([unpack(x.as_py() or b"", token) for x in packed], pa.binary())
 
     return decode(ids)

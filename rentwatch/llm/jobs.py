@@ -12,6 +12,7 @@ from rentwatch.llm import bpe
 from rentwatch.llm.columns import read_table
 from rentwatch.llm.exact_dedup import exact_duplicates
 from rentwatch.llm.mixing import mix_sources
+from rentwatch.llm.near_dedup import near_duplicates
 from rentwatch.llm.quality import judge_quality, trusted_documents
 from rentwatch.llm.sharding import assign_shards
 from rentwatch.llm.url_rules import judge_urls
@@ -50,7 +51,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the weighted mix of sources takes."""
-    return mix_sources(read_table(spark, tables_dir, "documents")).drop("source")
+    return mix_sources(read_table(spark, tables_dir, "documents")).drop("source", "draw")
 
 
 def tokenized_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -89,3 +90,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document placed in one of 16 shards by a reproducible shuffle."""
     return assign_shards(read_table(spark, tables_dir, "documents"), shards=16)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its class of similar texts and the document that stays for the class."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwatch.config import materialize
@@ -24,6 +24,11 @@ MAX_EPOCHS = 2.0
 PARTS = 4096
 
 
+def _draw(seed: int, id_col: str, text_col: str) -> Column:
+    """The place of a document in its source's seeded order."""
+    return F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col).cast("string"))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # bytes.split() breaks at exactly the six ASCII white-space characters.
     for batch in batches:
@@ -80,10 +85,10 @@ def mix_sources(
 ) -> DataFrame:
     """How often the mix takes every row of ``docs``.
 
-    Returns one row per input row: ``doc_id``, ``size`` (words), ``source_size``, ``target`` (its
-    source's), ``copies`` and ``taken`` (words taken, copies counted). A source's taken words differ
-    from its target by half of one document at most, and no document is taken more often than
-    ``max_epochs`` rounded up. A null text has size 0; a null source is a source of its own. The
+    Returns one row per input row: ``doc_id``, ``source``, ``draw`` (its seeded hash), ``size``
+    (words), ``source_size``, ``target`` (its source's), ``copies`` and ``taken`` (words taken, copies
+    counted). A source's taken words differ from its target by half of one document at most, and no
+    document is taken more often than ``max_epochs`` rounded up. A null text has size 0; a null source is a source of its own. The
     draw depends on seed, identifier and text only, so reruns agree; rows that repeat all of these
     follow each other in the order and may be taken differently often. An empty table gives an
     empty result.
@@ -92,7 +97,7 @@ def mix_sources(
     so a source that holds most documents is added up by many tasks.
     """
     text = F.col(text_col).cast("string")
-    draw = F.xxhash64(F.lit(seed), F.col(id_col), text)
+    draw = _draw(seed, id_col, text_col)
     listed = docs.select(
         F.col(id_col).alias("doc_id"),
         F.col(source_col).alias("source"),
@@ -124,5 +129,15 @@ def mix_sources(
     rest = F.col("target") - whole * F.col("source_size")
     more = (F.col("before") + F.col("inside") + F.col("size") / 2 < rest).cast("int")
     return joined.select(
-        "doc_id", "d.source", "size", "source_size", "target", (whole + more).cast("int").alias("copies")
+        "doc_id", "d.source", "draw", "size", "source_size", "target", (whole + more).cast("int").alias("copies")
     ).withColumn("taken", F.col("size") * F.col("copies"))
+
+
+def repeat_documents(
+    docs: DataFrame, seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
+) -> DataFrame:
+    """``docs`` with every row as often as :func:`mix_sources` takes it, all columns unchanged."""
+    plan = mix_sources(docs, seed, id_col, text_col, source_col)
+    taken = plan.groupBy("draw").agg(F.max("copies").alias("copies")).filter("copies > 0")
+    rows = docs.select(F.struct("*").alias("row"), _draw(seed, id_col, text_col).alias("draw"))
+    return rows.join(taken, "draw").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
