@@ -11,6 +11,8 @@ from rentwatch.config import run_dir
 from rentwatch.llm import bpe
 from rentwatch.llm.columns import read_table
 from rentwatch.llm.exact_dedup import exact_duplicates
+from rentwatch.llm.language import fit, identify_languages, training_texts
+from rentwatch.llm.main_text import extract_pages
 from rentwatch.llm.mixing import mix_sources
 from rentwatch.llm.near_dedup import near_duplicates
 from rentwatch.llm.quality import judge_quality, trusted_documents
@@ -95,3 +97,22 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its class of similar texts and the document that stays for the class."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page."""
+    pages = extract_pages(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a model that a fifth of the documents never take part in.
+
+    Documents whose CRC-32 of the identifier is divisible by five are held out, so the accuracy on
+    them is that on unseen text.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, F.lit(False))
+    model = fit(training_texts(docs.filter(~held_out & F.col("doc_id").isNotNull())))
+    found = identify_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

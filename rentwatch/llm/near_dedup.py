@@ -11,9 +11,9 @@ Signatures are cut into bands, and documents that share a band are compared by t
 their multisets:
 
 1. Every document of a shared band is compared with the band's first document.
-2. Two documents that are both similar to the first one are connected through it. Every other pair
-   of the band is compared too, unless the distances to the first document, which obey the
-   triangle inequality, already rule it out.
+2. Documents similar to the first one are connected through it, others mostly through the first one
+   of another band. Every pair of a band that is still unconnected is compared too, unless the
+   distances to the first document, which obey the triangle inequality, already rule it out.
 
 So a large group of near copies costs one comparison per document and band, no pair of different
 texts is left out, and equal texts are one node from the start.
@@ -195,28 +195,30 @@ def near_duplicate_classes(texts: DataFrame, similarity: float = SIMILARITY) ->
     near = materialize(compare_pairs(stars, one_each))
     links = near.filter(F.col("similarity") >= similarity).select("a", "b")
 
-    # Pairs that neither the first document connects nor its distances rule out.
+    # Bands whose documents are not yet of one class still hold pairs to compare, except those that
+    # the distances to the first document rule out.
+    classes = materialize(connected_components(links))
     far = 1 - similarity + 1e-9
-    placed = grouped.filter("n > 2 and node != first").join(
-        near.select(F.col("a").alias("node"), F.col("b").alias("first"), (1 - F.col("similarity")).alias("distance")),
-        ["node", "first"],
+    distances = near.select(
+        F.col("a").alias("node"), F.col("b").alias("first"), (1 - F.col("similarity")).alias("distance")
     )
-    apart = placed.filter(F.col("distance") > far).select("band", F.col("node").alias("a"), F.col("distance").alias("d"))
-    others = placed.select("band", F.col("node").alias("b"), F.col("distance").alias("e"))
-    open_pairs = (
-        apart.join(others, "band")
-        .filter((F.abs(F.col("d") - F.col("e")) <= far) & ((F.col("e") <= far) | (F.col("a") < F.col("b"))))
-        .select("a", "b")
-        .distinct()
+    placed = (
+        grouped.filter("n > 2 and node != first")
+        .join(distances, ["node", "first"])
+        .join(classes, "node", "left")
+        .select("band", "node", "distance", F.coalesce("component", "node").alias("component"))
     )
-    classes = connected_components(links)
-    known = classes.toDF("a", "class_a"), classes.toDF("b", "class_b")
-    open_pairs = (
-        open_pairs.join(known[0], "a", "left")
-        .join(known[1], "b", "left")
-        .filter(~F.coalesce(F.col("class_a") == F.col("class_b"), F.lit(False)))
-        .select("a", "b")
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    placed = materialize(placed.join(mixed.filter("low != high").select("band"), "band"))
+    one, two = placed.alias("one"), placed.alias("two")
+    open_pairs = one.join(
+        two,
+        (F.col("one.band") == F.col("two.band"))
+        & (F.col("one.node") < F.col("two.node"))
+        & (F.col("one.component") != F.col("two.component"))
+        & (F.abs(F.col("one.distance") - F.col("two.distance")) <= far),
     )
+    open_pairs = open_pairs.select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
     more = materialize(compare_pairs(open_pairs, one_each).filter(F.col("similarity") >= similarity).select("a", "b"))
     return connected_components(links.unionByName(more)) if more.limit(1).count() else classes
 
