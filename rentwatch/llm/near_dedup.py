@@ -10,7 +10,8 @@ with shingles times places.
 Signatures are cut into bands, and documents that share a band are compared by the exact overlap of
 their multisets:
 
-1. Every document of a shared band is compared with the band's first document.
+1. Every document of a shared band is compared with the band's first document, the one that shares
+   most bands with others.
 2. Documents similar to the first one are connected through it, others mostly through the first one
    of another band. Every pair of a band that is still unconnected is compared too, unless the
    distances to the first document, which obey the triangle inequality, already rule it out.
@@ -184,11 +185,13 @@ def near_duplicate_classes(texts: DataFrame, similarity: float = SIMILARITY) ->
         signed.mapInArrow(_sign, "node bigint, bands array<bigint>").groupBy("node").agg(F.first("bands").alias("bands"))
     )
     members = signed.select("node", F.explode("bands").alias("band"))
-    shared = (
-        members.groupBy("band").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    )
-    # Only members of shared bands go on.
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    # Only members of shared bands go on. The text that others were copied from meets more of them
+    # than they meet each other, so the document with most companions leads its band.
     grouped = materialize(members.join(shared, "band"))
+    company = grouped.groupBy("node").agg(F.sum("n").alias("company"))
+    lead = grouped.join(company, "node").groupBy("band").agg(F.max(F.struct("company", "node"))["node"].alias("first"))
+    grouped = materialize(grouped.join(lead, "band"))
     stars = grouped.filter("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
     involved = grouped.select("node").distinct()
     one_each = some.join(involved, "node", "left_semi").dropDuplicates(["node"]).select("node", "text")
