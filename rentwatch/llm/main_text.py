@@ -31,7 +31,7 @@ TRAIN_PAGES = 400
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = set("script style template noscript head iframe svg object".split())
 BLOCKS = set(
-    "html body address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer"
+    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer"
     " form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
@@ -79,14 +79,16 @@ class _Tree(HTMLParser):
             node = node.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "body") and self.here is self.root and tag == "html":
+        if tag in ("html", "body"):
+            # Both stand for the page itself; a body also ends a head left open.
+            self.here = self.root if tag == "body" else self.here
             return
+        if tag in BLOCKS:
+            self._close({"head"}, BLOCKS)
         if tag in ENDS_PARAGRAPH:
             self._close({"p"}, BLOCKS - {"p"})
         if tag in CLOSED_BY_NEXT:
             self._close(*CLOSED_BY_NEXT[tag])
-        if tag == "body":
-            self.here = self.root
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "aria-label"))
         spaced = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", named)
         node = Node(tag, re.findall(r"[a-z]+", spaced.lower()), self.here)
@@ -217,7 +219,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     return np.array(rows, float)
 
 
-def decode(blocks: list[Block], split_cost: float = 6.0) -> list[str]:
+def decode(blocks: list[Block], split_cost: float = 8.0) -> list[str]:
     """Texts of the chosen blocks in page order.
 
     A subtree is taken whole, left out whole, or split among its children and its own text. Every
@@ -307,7 +309,8 @@ def compose_page(rng: random.Random) -> str:
     before = "".join(noise() for _ in range(rng.randint(0, 3)))
     after = "".join(noise() for _ in range(rng.randint(0, 4)))
     page = (head if rng.random() < 0.6 else "") + before + article() + after + (foot if rng.random() < 0.8 else "")
-    return f"<html><body>{f'<div>{page}</div>' if rng.random() < 0.4 else page}</body></html>"
+    depth = rng.choice([0, 0, 1, 2, 4])
+    return f"<html><body>{'<div>' * depth}{page}{'</div>' * depth}</body></html>"
 
 
 def _kept(node: Node) -> bool:

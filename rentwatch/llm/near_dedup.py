@@ -13,8 +13,8 @@ their multisets:
 1. Every document of a shared band is compared with the band's first document, the one that shares
    most bands with others.
 2. Documents similar to the first one are connected through it, others mostly through the first one
-   of another band. Every pair of a band that is still unconnected is compared too, unless the
-   distances to the first document, which obey the triangle inequality, already rule it out.
+   of another band. Every pair of a band that is still unconnected is compared too, unless a sketch
+   of the signatures or the distances to the first document (by the triangle inequality) rule it out.
 
 So a large group of near copies costs one comparison per document and band, no pair of different
 texts is left out, and equal texts are one node from the start.
@@ -37,6 +37,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # At similarity 0.8 a pair shares none of 40 bands of 7 places with a chance below 1 in 10,000.
 BANDS, PLACES = 40, 7
+# One bit of every place makes a sketch. Bits differ at half the places where signatures do: 28 of 280
+# at similarity 0.8, and more than 48 with a chance of about 1 in 10,000.
+SKETCH_LONGS, MOST_DIFFERENT = 5, 48
 
 _ONE, _TWO = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -129,6 +132,14 @@ def _band_keys(signature: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def _sketches(signature: np.ndarray) -> np.ndarray:
+    """One bit per place of every signature, packed into longs."""
+    bits = (_mixed(signature.view(np.uint64)) & np.uint64(1)).astype(np.uint8)
+    packed = np.zeros((len(bits), SKETCH_LONGS * 8), np.uint8)
+    packed[:, : -(-bits.shape[1] // 8)] = np.packbits(bits, axis=1)
+    return packed.view(np.int64)
+
+
 def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     starts = column.offsets.to_numpy().astype(np.int64)
     values = column.values.to_numpy()[starts[0] : starts[-1]].view(np.uint64)
@@ -139,10 +150,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in range(0, len(batch), 1000):
             part = batch.slice(piece, 1000)
-            keys = _band_keys(bag_signatures(*_lists(part.column("hashes"))))
-            offsets = pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32))
-            bands = pa.ListArray.from_arrays(offsets, pa.array(keys.reshape(-1)))
-            yield pa.record_batch([part.column("node"), bands], names=["node", "bands"])
+            signature = bag_signatures(*_lists(part.column("hashes")))
+            columns = [part.column("node")]
+            for values in (_band_keys(signature), _sketches(signature)):
+                offsets = pa.array(np.arange(0, values.size + 1, values.shape[1], dtype=np.int32))
+                columns.append(pa.ListArray.from_arrays(offsets, pa.array(values.reshape(-1))))
+            yield pa.record_batch(columns, names=["node", "bands", "sketch"])
 
 
 def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +195,9 @@ def near_duplicate_classes(texts: DataFrame, similarity: float = SIMILARITY) ->
     some = texts.filter(F.length(F.trim("text")) > 0)
     signed = some.select("node", _word_hashes(F.col("text")).alias("hashes")).filter(F.size("hashes") > 0)
     signed = materialize(
-        signed.mapInArrow(_sign, "node bigint, bands array<bigint>").groupBy("node").agg(F.first("bands").alias("bands"))
+        signed.mapInArrow(_sign, "node bigint, bands array<bigint>, sketch array<bigint>")
+        .groupBy("node")
+        .agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     )
     members = signed.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -212,14 +227,19 @@ def near_duplicate_classes(texts: DataFrame, similarity: float = SIMILARITY) ->
         .select("band", "node", "distance", F.coalesce("component", "node").alias("component"))
     )
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = materialize(placed.join(mixed.filter("low != high").select("band"), "band"))
+    placed = materialize(placed.join(mixed.filter("low != high").select("band"), "band").join(signed.select("node", "sketch"), "node"))
     one, two = placed.alias("one"), placed.alias("two")
+    different = sum(
+        (F.bit_count(F.get("one.sketch", F.lit(i)).bitwiseXOR(F.get("two.sketch", F.lit(i)))) for i in range(SKETCH_LONGS)),
+        F.lit(0),
+    )
     open_pairs = one.join(
         two,
         (F.col("one.band") == F.col("two.band"))
         & (F.col("one.node") < F.col("two.node"))
         & (F.col("one.component") != F.col("two.component"))
-        & (F.abs(F.col("one.distance") - F.col("two.distance")) <= far),
+        & (F.abs(F.col("one.distance") - F.col("two.distance")) <= far)
+        & (different <= MOST_DIFFERENT),
     )
     open_pairs = open_pairs.select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
     more = materialize(compare_pairs(open_pairs, one_each).filter(F.col("similarity") >= similarity).select("a", "b"))
