@@ -227,6 +227,15 @@ def normalize_availability(raw: DataFrame) -> DataFrame:
     return raw.select("source", "retrieved", "row_pos", available_date_expr(F.col("layout")).alias("available_date"))
 
 
+# What a canonical row keeps of its raw row when distinct raw rows must stay distinct.
+TRACED = ("source", "retrieved", "page_url", "row_pos", "raw_hash")
+
+
+def with_raw_hash(raw: DataFrame) -> DataFrame:
+    """Add ``raw_hash``: SHA-256 over all columns of a raw row, nulls told apart from empty text."""
+    return raw.withColumn("raw_hash", F.sha2(F.to_json(F.struct(*[F.col(c) for c in sorted(raw.columns)])), 256))
+
+
 def canonical(raw: DataFrame, keep: tuple[str, ...] = ("source", "retrieved", "page_url", "row_pos")) -> DataFrame:
     """Every raw row as a canonical record plus ``rent_ok``; failed values are null, nothing dropped.
 

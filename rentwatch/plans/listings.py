@@ -57,7 +57,7 @@ def normalize_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _canonical(spark: SparkSession, tables_dir: str, distinct_raw: bool = False) -> DataFrame:
     raw = raw_with_layout(spark, tables_dir)
     if distinct_raw:
-        raw = raw.dropDuplicates()
+        return nz.canonical(nz.with_raw_hash(raw.dropDuplicates()), keep=nz.TRACED)
     return nz.canonical(raw)
 
 

@@ -19,6 +19,8 @@ from rentwatch.operators.partitioning import spread_if_narrow
 from rentwatch.sources.sinks import read_csv, write_csv
 
 LINEAGE_KEY = ["source", "retrieved", "page_url", "row_pos"]
+# A stored row is one raw row: its place, and a hash of its raw content where raw rows were kept.
+ROW_IDENTITY = LINEAGE_KEY + ["raw_hash"]
 # The stored table keeps each row's lineage (site, page, position) beside the history columns,
 # so every observation can be traced to the page it came from.
 STORED_HISTORY = StructType(
@@ -27,6 +29,7 @@ STORED_HISTORY = StructType(
         StructField("source", StringType(), True),
         StructField("page_url", StringType(), True),
         StructField("row_pos", IntegerType(), True),
+        StructField("raw_hash", StringType(), True),
         StructField("retrieved_date", DateType(), False),
     ]
 )
@@ -79,25 +82,10 @@ def lineage_id() -> F.Column:
     return F.xxhash64(*[F.col(c) for c in LINEAGE_KEY])
 
 
-def one_row_per_key(rows: DataFrame) -> DataFrame:
-    """One row per lineage key: the most complete one (most non-null values), ties by content hash.
-
-    Re-captured rows of one key may differ (a value lost in one copy); the history keeps a single,
-    deterministic row per key whichever copy arrives first. Rows are grouped on the id and the
-    full lineage key, so two keys whose ids happen to collide are never merged.
-    """
-    keys = ["id"] + LINEAGE_KEY
-    values = [c for c in rows.columns if c not in keys]
-    completeness = sum(F.col(c).isNotNull().cast("int") for c in values)
-    rank = F.struct(completeness.alias("filled"), F.xxhash64(*[F.col(c) for c in values]).alias("h"))
-    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in values]), rank).alias("row"))
-    return best.select(*keys, "row.*").select(*rows.columns)
-
-
 def same_stored_row(rows: DataFrame, stored: DataFrame) -> F.Column:
-    """Join condition: same capture day, id and lineage key (null-safe), for exact skips."""
+    """Join condition: same capture day, id, lineage key and raw content (null-safe)."""
     condition = (rows["retrieved_date"] == stored["retrieved_date"]) & (rows["id"] == stored["id"])
-    for k in LINEAGE_KEY:
+    for k in ROW_IDENTITY:
         condition = condition & rows[k].eqNullSafe(stored[k])
     return condition
 
@@ -117,21 +105,28 @@ def read_stored_history(spark: SparkSession, path: str) -> DataFrame:
 def append_history(spark: SparkSession, accepted: DataFrame, path: str) -> DataFrame:
     """Append accepted canonical rows (with lineage columns) to the history at ``path``.
 
+    Every distinct raw row is stored, also where several share a lineage key and so an id: a value
+    lost in one copy of a row is no reason to drop either. ``raw_hash`` tells such rows apart; rows
+    without it are told apart by their lineage key alone. Appending the same rows again adds nothing.
+
     Returns the rows this call added, read back from the history (history columns and
-    ``retrieved_date``). Appending the same rows again adds nothing. A row counts as stored when
-    its capture day, id and whole lineage key match, so an id collision never skips a row. The new rows are checkpointed to the shared checkpoint folder before the write,
-    so the returned read-back refers to exactly the rows written even though the anti-join that
-    chose them would now find them present.
+    ``retrieved_date``). The new rows are checkpointed to the shared checkpoint folder before the
+    write, so the returned rows are exactly those written, and only their capture days are read.
     """
-    rows = one_row_per_key(accepted.withColumn("id", lineage_id()).withColumn("retrieved_date", F.to_date("retrieved")))
+    if "raw_hash" not in accepted.columns:
+        accepted = accepted.withColumn("raw_hash", F.lit(None).cast("string"))
+    rows = accepted.withColumn("id", lineage_id()).withColumn("retrieved_date", F.to_date("retrieved"))
+    rows = rows.dropDuplicates(ROW_IDENTITY)
     if _path_exists(spark, path):
-        stored = read_stored_history(spark, path).select("retrieved_date", "id", *LINEAGE_KEY)
+        stored = read_stored_history(spark, path).select("retrieved_date", "id", *ROW_IDENTITY)
         touched = stored.join(rows.select("retrieved_date").distinct(), "retrieved_date", "left_semi")
         rows = rows.join(touched, same_stored_row(rows, touched), "left_anti")
     added = materialize(rows.select(*STORED_COLUMNS))
     balanced_by_day(added).write.mode("append").partitionBy("retrieved_date").parquet(path)
-    stored = read_stored_history(spark, path)
-    keys = added.select("retrieved_date", "id", *LINEAGE_KEY)
+    # One value per calendar day: a short list that prunes the read-back to the days written.
+    days = [r[0] for r in added.select("retrieved_date").distinct().collect()]
+    stored = read_stored_history(spark, path).where(F.col("retrieved_date").isin(days))
+    keys = added.select("retrieved_date", "id", *ROW_IDENTITY)
     return stored.join(keys, same_stored_row(stored, keys), "left_semi").select(*HISTORY_WITH_DAY)
 
 

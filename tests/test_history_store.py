@@ -133,17 +133,22 @@ def test_day_spread_keeps_rows_without_a_day(spark):
     assert sorted(spread.collect(), key=str) == sorted(df.collect(), key=str)
 
 
-def test_colliding_ids_of_different_keys_are_neither_merged_nor_skipped(spark):
-    # Two made-up rows given the same id by hand, as a hash collision would; their keys differ.
+def test_colliding_ids_of_different_keys_are_not_skipped(spark):
+    # Made-up rows given the same id by hand, as a hash collision would; key or content differ.
     data = [
-        (7, "a", T1, "https://x.example/", 0, "0001", T1.date()),
-        (7, "a", T1, "https://x.example/", 1, "0002", T1.date()),
-        (7, "a", T1, "https://x.example/", 1, None, T1.date()),
+        (7, "a", T1, "https://x.example/", 0, "h1", T1.date()),
+        (7, "a", T1, "https://x.example/", 1, "h1", T1.date()),
+        (7, "a", T1, "https://x.example/", 0, "h2", T1.date()),
     ]
-    ddl = "id long, source string, retrieved timestamp_ntz, page_url string, row_pos int, unit string, retrieved_date date"
-    rows_ = spark.createDataFrame(data, ddl)
-    kept = hs.one_row_per_key(rows_)
-    assert sorted((r.row_pos, r.unit) for r in kept.collect()) == [(0, "0001"), (1, "0002")]
-    stored = spark.createDataFrame([data[0]], ddl)
-    fresh = kept.join(stored, hs.same_stored_row(kept, stored), "left_anti")
-    assert [(r.row_pos, r.unit) for r in fresh.collect()] == [(1, "0002")]
+    ddl = "id long, source string, retrieved timestamp_ntz, page_url string, row_pos int, raw_hash string, retrieved_date date"
+    found, stored = spark.createDataFrame(data, ddl), spark.createDataFrame([data[0]], ddl)
+    fresh = found.join(stored, hs.same_stored_row(found, stored), "left_anti")
+    assert sorted((r.row_pos, r.raw_hash) for r in fresh.collect()) == [(0, "h2"), (1, "h1")]
+
+
+def test_rows_that_differ_under_one_key_are_all_stored(spark, odd_dir, scratch):
+    accepted, _ = listings.accepted_and_rejected(spark, odd_dir)
+    keys = accepted.select(*hs.LINEAGE_KEY).distinct().count()
+    added = listings.append_history(spark, odd_dir, f"{scratch}/h", f"{scratch}/q").count()
+    assert added == accepted.count() > keys
+    assert listings.append_history(spark, odd_dir, f"{scratch}/h", f"{scratch}/q2").count() == 0
