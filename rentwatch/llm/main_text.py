@@ -256,8 +256,8 @@ def _prose(rng: random.Random, low: int, high: int) -> str:
 
 def compose_page(rng: random.Random) -> str:
     """An invented page whose article parts carry the attribute ``data-keep``."""
-    text = lambda low, high: _prose(rng, low, high)
-    links = lambda n: "".join(f'<li><a href="/x">{text(1, 3)}</a></li>' for _ in range(n))
+    text = lambda low, high: _prose(rng, low, high)
+    links = lambda n: "".join(f'<li><a href="/x">{text(1, 3)}</a></li>' for _ in range(n))
 
     def noise() -> str:
         kind = rng.choice(["ad", "menu", "side", "notice", "form", "comments", "related", "share"])

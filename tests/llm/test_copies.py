@@ -38,7 +38,7 @@ def test_exact_duplicates_on_odd_rows(spark):
     found = exact_duplicates(table(spark, ODD)).collect()
     assert len(found) == len(ODD)
     by_text = {r.text_sha256: (r.keep_id, r.group_size) for r in found}
-    digest = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    digest = lambda t: hashlib.sha256(t.encode()).hexdigest()
     assert by_text[digest("a b")] == (2, 3)
     assert by_text[digest("")] == (4, 2)
     assert by_text[digest("only")] == (None, 1)

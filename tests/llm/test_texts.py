@@ -87,7 +87,7 @@ def test_archives_give_back_every_record(spark, scratch):
     assert {k: (r.record_type, r.refers_to) for k, r in found.items()} == {
         "1": ("revisit", "2"), "2": ("response", None), "3": ("response", None), "4": ("response", None),
         "5": ("response", None), None: ("revisit", "2"),
-    }
+    }
     assert bytes(found["2"].payload).decode() == big and found["1"].payload_bytes == len(big.encode())
     assert found["1"].url == "http://a/%0A\n"
     chosen = read_records(index.filter("url = 'u' and length < 500"), f"{scratch}/new")
