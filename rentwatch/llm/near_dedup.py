@@ -13,8 +13,11 @@ their multisets:
 1. Every document of a shared band is compared with the band's first document, the one that shares
    most bands with others.
 2. Documents similar to the first one are connected through it, others mostly through the first one
-   of another band. Every pair of a band that is still unconnected is compared too, unless a sketch
-   of the signatures or the distances to the first document (by the triangle inequality) rule it out.
+   of another band. Bands whose documents are still unconnected may hold more links. Two texts can
+   only be similar if they share one of their rarest shingles (the part of each text that may differ,
+   counted from the rarest), so unconnected documents that do so are compared, unless a sketch of the
+   signatures rules them out. A passage that thousands of otherwise different texts quote is not rare,
+   and does not bring them together.
 
 So a large group of near copies costs one comparison per document and band, no pair of different
 texts is left out, and equal texts are one node from the start.
@@ -23,10 +26,11 @@ texts is left out, and equal texts are one node from the start.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwatch.config import materialize
@@ -37,9 +41,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # At similarity 0.8 a pair shares none of 40 bands of 7 places with a chance below 1 in 10,000.
 BANDS, PLACES = 40, 7
-# One bit of every place makes a sketch. Bits differ at half the places where signatures do: 28 of 280
-# at similarity 0.8, and more than 48 with a chance of about 1 in 10,000.
-SKETCH_LONGS, MOST_DIFFERENT = 5, 48
+# Three bits of every place make a sketch. Of the places where signatures differ, 7 in 8 show: 49 of 280
+# at similarity 0.8, and more than 74 with a chance of about 1 in 10,000.
+SKETCH_BITS, SKETCH_LONGS, MOST_DIFFERENT = 3, 5, 74
 
 _ONE, _TWO = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -133,11 +137,23 @@ def _band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def _sketches(signature: np.ndarray) -> np.ndarray:
-    """One bit per place of every signature, packed into longs."""
-    bits = (_mixed(signature.view(np.uint64)) & np.uint64(1)).astype(np.uint8)
-    packed = np.zeros((len(bits), SKETCH_LONGS * 8), np.uint8)
-    packed[:, : -(-bits.shape[1] // 8)] = np.packbits(bits, axis=1)
-    return packed.view(np.int64)
+    """Some bits of every place of every signature, packed into longs: all first bits, all second ones, and so on."""
+    mixed = _mixed(signature.view(np.uint64))
+    packed = np.zeros((len(mixed), SKETCH_BITS, SKETCH_LONGS * 8), np.uint8)
+    for bit in range(SKETCH_BITS):
+        one = ((mixed >> np.uint64(bit)) & np.uint64(1)).astype(np.uint8)
+        packed[:, bit, : -(-one.shape[1] // 8)] = np.packbits(one, axis=1)
+    return packed.reshape(len(mixed), -1).view(np.int64)
+
+
+def _places_apart(one: str, two: str) -> Column:
+    """Places at which two sketches differ."""
+
+    def differing(at: int) -> Column:
+        bits = range(at, SKETCH_BITS * SKETCH_LONGS, SKETCH_LONGS)
+        return reduce(Column.bitwiseOR, (F.get(one, F.lit(i)).bitwiseXOR(F.get(two, F.lit(i))) for i in bits))
+
+    return sum((F.bit_count(differing(at)) for at in range(SKETCH_LONGS)), F.lit(0))
 
 
 def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -160,18 +176,15 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        similarity = []
-        left, right = _lists(batch.column("left")), _lists(batch.column("right"))
-        bags = [_counted(*_shingles(*side)) for side in (left, right)]
-        bounds = [np.searchsorted(doc, np.arange(len(batch) + 1)) for doc, _, _ in bags]
-        for i in range(len(batch)):
-            (a, n), (b, m) = (
-                (bag[1][cut[i] : cut[i + 1]], bag[2][cut[i] : cut[i + 1]]) for bag, cut in zip(bags, bounds, strict=True)
-            )
-            _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-            shared = np.minimum(n[at_a], m[at_b]).sum()
-            similarity.append(float(shared / max(n.sum() + m.sum() - shared, 1)))
-        yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(similarity)], names=["a", "b", "similarity"])
+        for piece in range(0, len(batch), 1000):
+            part = batch.slice(piece, 1000)
+            (pair_a, a, n), (pair_b, b, m) = (_counted(*_shingles(*_lists(part.column(side)))) for side in ("left", "right"))
+            keys = [(pair.astype(np.uint64) << np.uint64(40)) | bag for pair, bag in ((pair_a, a), (pair_b, b))]
+            _, at_a, at_b = np.intersect1d(*keys, assume_unique=True, return_indices=True)
+            shared = np.bincount(pair_a[at_a], np.minimum(n[at_a], m[at_b]), len(part))
+            either = np.bincount(pair_a, n, len(part)) + np.bincount(pair_b, m, len(part)) - shared
+            columns = [part.column("a"), part.column("b"), pa.array(shared / np.maximum(either, 1))]
+            yield pa.record_batch(columns, names=["a", "b", "similarity"])
 
 
 def _word_hashes(text: Column) -> Column:
@@ -186,6 +199,51 @@ def compare_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return hashed.mapInArrow(_overlap, "a bigint, b bigint, similarity double")
 
 
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in range(0, len(batch), 1000):
+            part = batch.slice(piece, 1000)
+            doc, shingle, count = _counted(*_shingles(*_lists(part.column("hashes"))))
+            columns = [part.column("node").take(pa.array(doc)), pa.array(shingle.view(np.int64)), pa.array(count)]
+            yield pa.record_batch(columns, names=["node", "shingle", "times"])
+
+
+def _pairs_of_rare_shingles(unsettled: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of different classes that can be similar, from ``node``, ``component``, ``sketch``.
+
+    In one common order of all shingles, two texts of the given similarity share a shingle among the
+    first of each text, up to the first that exceeds the part of the text that may differ. Rare
+    shingles come first in that order, so few texts meet at each.
+    """
+    hashed = texts.join(unsettled.select("node"), "node").select("node", _word_hashes(F.col("text")).alias("hashes"))
+    shingles = materialize(hashed.mapInArrow(_count_shingles, "node bigint, shingle bigint, times bigint"))
+    # Shingles of one text only are the rarest of all and need no row here.
+    common = materialize(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n_texts")).filter("n_texts > 1"))
+    ordered = Window.partitionBy("node").orderBy(F.coalesce("n_texts", F.lit(1)), "shingle")
+    first = (
+        shingles.join(common, "shingle", "left")
+        .withColumn("until", F.sum("times").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("total", F.sum("times").over(Window.partitionBy("node")))
+        .filter((F.col("until") - F.col("times") <= F.col("total") * (1 - similarity) + 1e-6) & (F.col("n_texts") > 1))
+    )
+    first = materialize(first.select("node", "shingle", "total").join(unsettled, "node"))
+    # Of two classes that meet at a shingle, one is not the largest there: pairs start from that one.
+    sizes = first.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("shingle").agg(
+        F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("classes")
+    )
+    starts = materialize(first.join(largest.filter("classes > 1"), "shingle").filter("component != largest").drop("classes", "largest"))
+    one, two = starts.alias("one"), first.alias("two")
+    pairs = one.join(
+        two,
+        (F.col("one.shingle") == F.col("two.shingle"))
+        & (F.col("one.component") != F.col("two.component"))
+        & (F.least("one.total", "two.total") >= F.greatest("one.total", "two.total") * similarity - 1e-6)
+        & (_places_apart("one.sketch", "two.sketch") <= MOST_DIFFERENT),
+    )
+    return pairs.select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct()
+
+
 def near_duplicate_classes(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Classes of similar texts: ``node`` and ``component`` for every node with a similar other one.
 
@@ -213,35 +271,17 @@ def near_duplicate_classes(texts: DataFrame, similarity: float = SIMILARITY) ->
     near = materialize(compare_pairs(stars, one_each))
     links = near.filter(F.col("similarity") >= similarity).select("a", "b")
 
-    # Bands whose documents are not yet of one class still hold pairs to compare, except those that
-    # the distances to the first document rule out.
+    # Bands whose documents are not yet of one class may hold more links.
     classes = materialize(connected_components(links))
-    far = 1 - similarity + 1e-9
-    distances = near.select(
-        F.col("a").alias("node"), F.col("b").alias("first"), (1 - F.col("similarity")).alias("distance")
-    )
     placed = (
         grouped.filter("n > 2 and node != first")
-        .join(distances, ["node", "first"])
         .join(classes, "node", "left")
-        .select("band", "node", "distance", F.coalesce("component", "node").alias("component"))
+        .select("band", "node", F.coalesce("component", "node").alias("component"))
     )
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = materialize(placed.join(mixed.filter("low != high").select("band"), "band").join(signed.select("node", "sketch"), "node"))
-    one, two = placed.alias("one"), placed.alias("two")
-    different = sum(
-        (F.bit_count(F.get("one.sketch", F.lit(i)).bitwiseXOR(F.get("two.sketch", F.lit(i)))) for i in range(SKETCH_LONGS)),
-        F.lit(0),
-    )
-    open_pairs = one.join(
-        two,
-        (F.col("one.band") == F.col("two.band"))
-        & (F.col("one.node") < F.col("two.node"))
-        & (F.col("one.component") != F.col("two.component"))
-        & (F.abs(F.col("one.distance") - F.col("two.distance")) <= far)
-        & (different <= MOST_DIFFERENT),
-    )
-    open_pairs = open_pairs.select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
+    unsettled = placed.join(mixed.filter("low != high").select("band"), "band").select("node", "component").distinct()
+    unsettled = materialize(unsettled.join(signed.select("node", "sketch"), "node"))
+    open_pairs = _pairs_of_rare_shingles(unsettled, one_each, similarity)
     more = materialize(compare_pairs(open_pairs, one_each).filter(F.col("similarity") >= similarity).select("a", "b"))
     return connected_components(links.unionByName(more)) if more.limit(1).count() else classes
 
