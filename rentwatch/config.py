@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -13,8 +14,8 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """Folder every executor can reach, taken from ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage. Only when nothing sets it (a local run or a
-    test) is a fresh local folder created and registered as the session's checkpoint folder.
+    On a cluster this setting must name shared storage, and a session without it is an error. Only
+    a local session gets a fresh local folder, registered as its checkpoint folder.
     """
     value = spark.conf.get(CHECKPOINT_KEY, None)
     if not value:
@@ -23,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             value = None
     if not value:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"Set {CHECKPOINT_KEY} to a folder that the driver and all executors share.")
         value = tempfile.mkdtemp(prefix="rentwatch-")
         # A running session may refuse to change this core setting; the folder is then known
         # through the SparkContext's checkpoint folder, which later calls read back.
@@ -95,6 +98,17 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df, name: str):
+    """``df`` written as a table under the shared folder and read back.
+
+    The planner knows the size of a stored table, so it can broadcast a small one where it would
+    shuffle both sides of a join with the same result computed in place.
+    """
+    folder = run_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 # Target bytes of one shuffle partition or input split; AQE coalesces below and splits skew above.
 PARTITION_BYTES = 256 * 1024 * 1024
 # Rows per Arrow batch handed to the Python page pass: pages are large strings, so batches are

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentwatch.config import stored
 from rentwatch.functions import timestamp_ntz_literal
 from rentwatch.operators.ranking import global_row_number
 
@@ -39,16 +40,6 @@ def available_within(df: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: int =
     return df.where(F.col("available_date") <= F.lit(as_of + dt.timedelta(days=days)))
 
 
-def order_by_keys(result: DataFrame, *keys: str) -> DataFrame:
-    """Result sorted ascending by its keys (by date for daily series, by group key otherwise)."""
-    return result.orderBy(*keys)
-
-
-def order_by_count(result: DataFrame, key: str, count: str = "n_units") -> DataFrame:
-    """Result sorted by descending count, ties broken by the key."""
-    return result.orderBy(F.desc(count), F.asc(key))
-
-
 def units_over_time(history: DataFrame) -> DataFrame:
     """Rows per capture day; days without a run are absent."""
     return history.groupBy("retrieved_date").agg(F.count(F.lit(1)).alias("n_units"))
@@ -112,17 +103,18 @@ def current_listings(history: DataFrame) -> DataFrame:
     """Every row of each building's latest run.
 
     The latest run per building is a partial aggregation (one row per building), joined back with
-    a left-semi join; the planner broadcasts that small side when its measured size allows. A
-    window over the building would instead pull the largest building into one task.
+    a left-semi join. It is stored first, so that the planner knows its size and leaves the
+    history unshuffled when it is small. A window over the building would instead pull the largest building into one task.
     """
     latest = history.groupBy("apartment").agg(F.max("retrieved").alias("retrieved"))
-    return history.join(latest, ["apartment", "retrieved"], "left_semi")
+    return history.join(stored(latest, "latest_runs"), ["apartment", "retrieved"], "left_semi")
 
 
 def latest_run_per_day(history: DataFrame) -> DataFrame:
     """Drop same-day reruns: keep each building's last run on each capture day."""
     latest = history.groupBy("apartment", "retrieved_date").agg(F.max("retrieved").alias("retrieved"))
-    return history.join(latest.drop("retrieved_date"), ["apartment", "retrieved"], "left_semi")
+    latest = stored(latest.drop("retrieved_date"), "latest_runs")
+    return history.join(latest, ["apartment", "retrieved"], "left_semi")
 
 
 def period_start(period: str):

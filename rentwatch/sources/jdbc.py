@@ -1,7 +1,7 @@
 """The history in a relational database, read and appended over JDBC.
 
-For sites that keep the history in a database table (one INSERT per observation in the original
-tool) rather than in Parquet. Reads are split into parallel range queries on ``id``; the
+For sites that keep the history in a database table rather than in
+Parquet. Reads are split into parallel range queries on ``id``; the
 database returns ``retrieved`` as a zoned timestamp, so it is converted back to the wall-clock
 value the history stores. Appends go through Spark's batched JDBC writer.
 """

@@ -55,3 +55,9 @@ def test_enrichment_keeps_unit_counts(spark, sf001):
 def test_snapshot_filter_reaches_the_parquet_scan(spark, sf001):
     plan = analytics.avg_rent_by_building_beds(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(retrieved), GreaterThanOrEqual(retrieved" in plan
+
+
+def test_latest_runs_leave_the_history_unshuffled(spark, sf001):
+    for job in (analytics.current_listings, analytics.latest_run_per_day):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
