@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 
 # Documents per language that the model is fitted on, chosen by seeded hash.
 TRAIN_DOCS = 150
-FEATURES = 1 << 17
+FEATURE_BITS = 17
+FEATURES = 1 << FEATURE_BITS
 ROUNDS = 40
-# Words labelled at a time, and words remembered per Python worker.
-BATCH_WORDS = 500_000
-REMEMBERED = 200_000
+# Words labelled at a time.
+BATCH_WORDS = 1_000_000
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -43,20 +43,34 @@ class Model:
     moves: np.ndarray
 
 
-def _features(word: str) -> list[int]:
-    marked = f"<{word}>".encode()
-    grams = {marked[i : i + n] for n in (2, 3, 4) for i in range(len(marked) - n + 1)}
-    found = [b"g" + g for g in grams] + [b"p" + marked[:5], b"s" + marked[-5:], b"w" + marked]
-    return [zlib.crc32(f) % FEATURES for f in found]
+def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashed features of all ``words``, word by word: features, their word's number, first place of each word.
+
+    A word counts with its n-grams of 2 to 4 bytes, its first and last five bytes, and as a whole.
+    """
+    marked = [f"<{w}>".encode() for w in words]
+    sizes = np.array([len(m) for m in marked])
+    letters = np.frombuffer(b"".join(marked) + bytes(4), np.uint8).astype(np.uint64)
+    ends = np.cumsum(sizes)
+    owner = np.repeat(np.arange(len(words)), sizes)
+    left = ends[owner] - np.arange(len(owner))
+    found, real = np.empty((len(owner), 3), np.int64), np.empty((len(owner), 3), bool)
+    for column, n in enumerate((2, 3, 4)):
+        gram = sum(letters[k : k + len(owner)] << np.uint64(8 * k) for k in range(n)) + np.uint64(n << 40)
+        found[:, column] = (gram * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FEATURE_BITS)
+        real[:, column] = left >= n
+    # No n-gram starts at a word's last byte: its three places hold the affixes and the word.
+    affixes = [zlib.crc32(part) for m in marked for part in (b"p" + m[:5], b"s" + m[-5:], b"w" + m)]
+    found[ends - 1] = np.array(affixes).reshape(-1, 3) % FEATURES
+    real[ends - 1] = True
+    word = np.repeat(owner, 3)[real.reshape(-1)]
+    return found[real], word, np.searchsorted(word, np.arange(len(words)))
 
 
 def _word_scores(words: list[str], weights: np.ndarray) -> np.ndarray:
     """Summed feature weights of each word (words x labels)."""
-    if not words:
-        return np.zeros((0, weights.shape[1]), np.float32)
-    listed = [_features(w) for w in words]
-    starts = np.cumsum([0] + [len(x) for x in listed[:-1]])
-    return np.add.reduceat(weights[np.concatenate(listed)], starts)
+    feature, _, starts = _features(words)
+    return np.add.reduceat(weights[feature], starts)
 
 
 class _Chains:
@@ -74,28 +88,27 @@ class _Chains:
         self.source = starts[rank] + step
         self.owner = self.order[rank]
 
-    def marginals(self, scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Label probabilities of every word in laid-out order, and expected label pairs."""
+    def marginals(self, scores: np.ndarray, moves: np.ndarray, pairs: np.ndarray | None = None) -> np.ndarray:
+        """Label probabilities of every word in laid-out order; expected label pairs are added to ``pairs``."""
         local = np.exp(scores - scores.max(axis=1, keepdims=True))
-        step, n = np.exp(moves), moves.shape[0]
-        forward, pairs = np.empty_like(local), np.zeros((n, n))
+        step, n = np.exp(moves).astype(local.dtype), moves.shape[0]
+        forward, ones = np.empty_like(local), np.ones((n, 1), local.dtype)
         for t, alive in enumerate(self.alive):
             here = slice(self.at[t], self.at[t] + alive)
             now = local[here] if t == 0 else (forward[self.at[t - 1] : self.at[t - 1] + alive] @ step) * local[here]
-            forward[here] = now / now.sum(axis=1, keepdims=True)
+            forward[here] = now / now.dot(ones)
         after = np.ones((0, n), local.dtype)
         for t in range(len(self.alive) - 1, -1, -1):
             here = slice(self.at[t], self.at[t] + self.alive[t])
-            back = np.ones((self.alive[t], n), local.dtype)
-            if len(after):
+            following = after @ step.T
+            if pairs is not None and len(after):
                 before = forward[here][: len(after)]
-                back[: len(after)] = after @ step.T
-                share = (before * back[: len(after)]).sum(axis=1, keepdims=True)
-                pairs += step * ((before / share).T @ after)
-                back[: len(after)] /= back[: len(after)].sum(axis=1, keepdims=True)
-            after = back * local[here]
-            forward[here] *= back
-        return forward / np.maximum(forward.sum(axis=1, keepdims=True), 1e-30), pairs
+                pairs += step * ((before / (before * following).dot(ones)).T @ after)
+            following /= following.dot(ones)
+            after = local[here].copy()
+            after[: len(following)] *= following
+            forward[here][: len(following)] *= following
+        return forward / np.maximum(forward.dot(ones), 1e-30)
 
 
 def fit(texts: list[tuple[str, str]], seed: int = 0) -> Model:
@@ -117,65 +130,60 @@ def fit(texts: list[tuple[str, str]], seed: int = 0) -> Model:
     weights, moves = np.zeros((FEATURES, n), np.float32), np.zeros((n, n))
     if not len(ids):
         return Model(labels, weights, moves)
-    listed = [_features(w) for w in known]
-    feature = np.concatenate(listed)
-    word = np.repeat(np.arange(len(known)), [len(x) for x in listed])
-    starts = np.cumsum([0] + [len(x) for x in listed[:-1]])
+    feature, word, starts = _features(list(known))
     # Sequences of 200 words, each over several passages.
     chains = _Chains(np.diff(np.append(np.arange(0, len(ids), 200), len(ids))))
     real_pairs = np.zeros((n, n))
     inside = np.arange(1, len(ids)) % 200 != 0
     np.add.at(real_pairs, (truth[:-1][inside], truth[1:][inside]), 1)
     real = np.stack([np.bincount(ids, truth == k, len(known)) for k in range(n)], axis=1)
-    past, past_moves = np.full((FEATURES, n), 1e-6), np.full((n, n), 1e-6)
+    # Places of the same feature side by side, to sum them in one pass.
+    together = np.argsort(feature, kind="stable")
+    used, first = np.unique(feature[together], return_index=True)
+    word = word[together]
+    past, past_moves = np.full((len(used), n), 1e-6), np.full((n, n), 1e-6)
+    laid = ids[chains.source]
     for _ in range(ROUNDS):
         scores = np.add.reduceat(weights[feature], starts)
-        found, pairs = chains.marginals(scores[ids[chains.source]], moves)
-        laid = ids[chains.source]
+        pairs = np.zeros((n, n))
+        found = chains.marginals(scores[laid], moves, pairs)
         expected = np.stack([np.bincount(laid, found[:, k], len(known)) for k in range(n)], axis=1)
-        gap = (real - expected)[word]
-        slope = np.stack([np.bincount(feature, gap[:, k], FEATURES) for k in range(n)], axis=1) - 0.1 * weights
+        slope = np.add.reduceat((real - expected)[word], first) - 0.1 * weights[used]
         past += slope**2
-        weights += (0.2 * slope / np.sqrt(past)).astype(np.float32)
+        weights[used] += (0.2 * slope / np.sqrt(past)).astype(np.float32)
         slope_moves = real_pairs - pairs - 0.1 * moves
         past_moves += slope_moves**2
         moves += 0.2 * slope_moves / np.sqrt(past_moves)
     return Model(labels, weights, moves)
 
 
-def label_texts(texts: list[str | None], model: Model, known: dict[str, np.ndarray] | None = None) -> np.ndarray:
+def label_texts(texts: Iterable[str | None], model: Model) -> np.ndarray:
     """Mean label probabilities of every text (texts x labels); zeros for a text without letters."""
-    known = {} if known is None else known
-    out = np.zeros((len(texts), len(model.labels)))
-    waiting: list[tuple[int, list[str]]] = []
+    shares: list[np.ndarray] = []
+    words: list[str] = []
+    sizes: list[int] = []
 
     def settle() -> None:
-        if len(known) > REMEMBERED:
-            known.clear()
-        ids: dict[str, int] = {}
-        flat = np.array([ids.setdefault(w, len(ids)) for _, words in waiting for w in words], np.int64)
-        new = [w for w in ids if w not in known]
-        known.update(zip(new, _word_scores(new, model.weights), strict=True))
-        scores = np.stack([known[w] for w in ids])
-        sizes = np.array([len(words) for _, words in waiting])
-        chains = _Chains(sizes)
-        found, _ = chains.marginals(scores[flat[chains.source]], model.moves)
-        sums = np.stack([np.bincount(chains.owner, found[:, k], len(sizes)) for k in range(found.shape[1])], axis=1)
-        out[[i for i, _ in waiting]] = sums / sizes[:, None]
-        waiting.clear()
-
-    held = 0
-    for i, text in enumerate(texts):
-        words = WORD.findall((text or "").lower())
+        mean = np.zeros((len(sizes), len(model.labels)))
         if words:
-            waiting.append((i, words))
-            held += len(words)
-        if held > BATCH_WORDS:
+            coded = pa.array(words).dictionary_encode()
+            scores = _word_scores(coded.dictionary.to_pylist(), model.weights)
+            chains = _Chains(np.array(sizes))
+            found = chains.marginals(scores[coded.indices.to_numpy()[chains.source]], model.moves)
+            for k in range(found.shape[1]):
+                mean[:, k] = np.bincount(chains.owner, found[:, k], len(sizes)) / np.maximum(sizes, 1)
+        shares.append(mean)
+        words.clear()
+        sizes.clear()
+
+    for text in texts:
+        found = WORD.findall((text or "").lower())
+        words += found
+        sizes.append(len(found))
+        if len(words) > BATCH_WORDS:
             settle()
-            held = 0
-    if waiting:
-        settle()
-    return out
+    settle()
+    return np.concatenate(shares)
 
 
 def training_texts(labelled: DataFrame, per_language: int = TRAIN_DOCS) -> list[tuple[str, str]]:
@@ -197,20 +205,15 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", te
     kind = docs.select(F.col(id_col)).schema[0].dataType.simpleString()
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, np.ndarray] = {}
+        names = pa.array([*model.labels, "und"], pa.string())
         for batch in batches:
-            names, scores = [], []
-            for start in range(0, len(batch), 1000):
-                texts = batch.column("text").slice(start, 1000).to_pylist()
-                shares = label_texts(texts, model, known) if model.labels else np.zeros((len(texts), 1))
-                best = shares.argmax(axis=1)
-                top = shares[np.arange(len(texts)), best]
-                names += [model.labels[b] if s > 0 else "und" for b, s in zip(best, top, strict=True)]
-                scores += np.clip(top, 0, 1).tolist()
-            yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                names=["doc_id", "lang_pred", "score"],
-            )
+            best, top = np.zeros(len(batch), np.int64), np.zeros(len(batch))
+            if model.labels:
+                shares = label_texts((text.as_py() for text in batch.column("text")), model)
+                best, top = shares.argmax(axis=1), shares.max(axis=1)
+            best[top == 0] = len(model.labels)
+            columns = [batch.column("doc_id"), names.take(pa.array(best)), pa.array(np.clip(top, 0, 1))]
+            yield pa.record_batch(columns, names=["doc_id", "lang_pred", "score"])
 
     slim = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return slim.mapInArrow(label, f"doc_id {kind}, lang_pred string, score double")
