@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentwatch.config import materialize
+from rentwatch.config import stored
 
 
 def _state(links: DataFrame) -> tuple:
@@ -21,21 +21,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     the larger neighbours of a node are tied to its smallest neighbour, then the smaller ones. A
     step is a sum of minima and a join, so no task holds all links of a node.
     """
-    links = materialize(
-        links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = stored(
+        links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+        "links",
     )
     state = _state(links)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = large.distinct()
         least = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(least, "a")
         small = small.select("a", F.col("low").alias("b")).unionByName(
             small.filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         )
-        links = materialize(small.distinct())
+        links = stored(small.distinct(), "links")
         before, state = state, _state(links)
         if state == before:
             break

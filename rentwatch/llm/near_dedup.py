@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentwatch.config import materialize
+from rentwatch.config import stored
 from rentwatch.llm.columns import text_or_empty, words
 from rentwatch.llm.components import connected_components
 
@@ -156,6 +156,11 @@ def _places_apart(one: str, two: str) -> Column:
     return sum((F.bit_count(differing(at)) for at in range(SKETCH_LONGS)), F.lit(0))
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once; later joins know its size."""
+    return stored(df, "near_duplicates")
+
+
 def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     starts = column.offsets.to_numpy().astype(np.int64)
     values = column.values.to_numpy()[starts[0] : starts[-1]].view(np.uint64)
@@ -216,9 +221,9 @@ def _pairs_of_rare_shingles(unsettled: DataFrame, texts: DataFrame, similarity:
     shingles come first in that order, so few texts meet at each.
     """
     hashed = texts.join(unsettled.select("node"), "node").select("node", _word_hashes(F.col("text")).alias("hashes"))
-    shingles = materialize(hashed.mapInArrow(_count_shingles, "node bigint, shingle bigint, times bigint"))
+    shingles = _kept(hashed.mapInArrow(_count_shingles, "node bigint, shingle bigint, times bigint"))
     # Shingles of one text only are the rarest of all and need no row here.
-    common = materialize(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n_texts")).filter("n_texts > 1"))
+    common = _kept(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n_texts")).filter("n_texts > 1"))
     ordered = Window.partitionBy("node").orderBy(F.coalesce("n_texts", F.lit(1)), "shingle")
     first = (
         shingles.join(common, "shingle", "left")
@@ -226,13 +231,13 @@ def _pairs_of_rare_shingles(unsettled: DataFrame, texts: DataFrame, similarity:
         .withColumn("total", F.sum("times").over(Window.partitionBy("node")))
         .filter((F.col("until") - F.col("times") <= F.col("total") * (1 - similarity) + 1e-6) & (F.col("n_texts") > 1))
     )
-    first = materialize(first.select("node", "shingle", "total").join(unsettled, "node"))
+    first = _kept(first.select("node", "shingle", "total").join(unsettled, "node"))
     # Of two classes that meet at a shingle, one is not the largest there: pairs start from that one.
     sizes = first.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("shingle").agg(
         F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("classes")
     )
-    starts = materialize(first.join(largest.filter("classes > 1"), "shingle").filter("component != largest").drop("classes", "largest"))
+    starts = _kept(first.join(largest.filter("classes > 1"), "shingle").filter("component != largest").drop("classes", "largest"))
     one, two = starts.alias("one"), first.alias("two")
     pairs = one.join(
         two,
@@ -252,7 +257,7 @@ def near_duplicate_classes(texts: DataFrame, similarity: float = SIMILARITY) ->
     """
     some = texts.filter(F.length(F.trim("text")) > 0)
     signed = some.select("node", _word_hashes(F.col("text")).alias("hashes")).filter(F.size("hashes") > 0)
-    signed = materialize(
+    signed = _kept(
         signed.mapInArrow(_sign, "node bigint, bands array<bigint>, sketch array<bigint>")
         .groupBy("node")
         .agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
@@ -261,18 +266,18 @@ def near_duplicate_classes(texts: DataFrame, similarity: float = SIMILARITY) ->
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     # Only members of shared bands go on. The text that others were copied from meets more of them
     # than they meet each other, so the document with most companions leads its band.
-    grouped = materialize(members.join(shared, "band"))
+    grouped = _kept(members.join(shared, "band"))
     company = grouped.groupBy("node").agg(F.sum("n").alias("company"))
     lead = grouped.join(company, "node").groupBy("band").agg(F.max(F.struct("company", "node"))["node"].alias("first"))
-    grouped = materialize(grouped.join(lead, "band"))
+    grouped = _kept(grouped.join(lead, "band"))
     stars = grouped.filter("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
     involved = grouped.select("node").distinct()
     one_each = some.join(involved, "node", "left_semi").dropDuplicates(["node"]).select("node", "text")
-    near = materialize(compare_pairs(stars, one_each))
+    near = _kept(compare_pairs(stars, one_each))
     links = near.filter(F.col("similarity") >= similarity).select("a", "b")
 
     # Bands whose documents are not yet of one class may hold more links.
-    classes = materialize(connected_components(links))
+    classes = _kept(connected_components(links))
     placed = (
         grouped.filter("n > 2 and node != first")
         .join(classes, "node", "left")
@@ -280,9 +285,9 @@ def near_duplicate_classes(texts: DataFrame, similarity: float = SIMILARITY) ->
     )
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     unsettled = placed.join(mixed.filter("low != high").select("band"), "band").select("node", "component").distinct()
-    unsettled = materialize(unsettled.join(signed.select("node", "sketch"), "node"))
+    unsettled = _kept(unsettled.join(signed.select("node", "sketch"), "node"))
     open_pairs = _pairs_of_rare_shingles(unsettled, one_each, similarity)
-    more = materialize(compare_pairs(open_pairs, one_each).filter(F.col("similarity") >= similarity).select("a", "b"))
+    more = _kept(compare_pairs(open_pairs, one_each).filter(F.col("similarity") >= similarity).select("a", "b"))
     return connected_components(links.unionByName(more)) if more.limit(1).count() else classes
 
 
@@ -300,7 +305,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.xxhash64(text).alias("node"), text.alias("text"))
     classes = near_duplicate_classes(texts)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("node"))
-    placed = materialize(
+    placed = _kept(
         rows.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     )
     best = F.max(F.struct(F.col("doc_id").alias("class_id"), F.col("node").alias("kept_node")))
