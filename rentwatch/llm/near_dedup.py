@@ -15,8 +15,8 @@ their multisets:
 2. Documents similar to the first one are connected through it, others mostly through the first one
    of another band. Bands whose documents are still unconnected may hold more links. Two texts can
    only be similar if they share one of their rarest shingles (the part of each text that may differ,
-   counted from the rarest), so unconnected documents that do so are compared, unless a sketch of the
-   signatures rules them out. A passage that thousands of otherwise different texts quote is not rare,
+   counted from the rarest), so unconnected documents that do so are compared, unless the place of
+   that shingle, the parities of their shingles or a sketch of the signatures rule them out. A passage that thousands of otherwise different texts quote is not rare,
    and does not bring them together.
 
 So a large group of near copies costs one comparison per document and band, no pair of different
@@ -44,6 +44,9 @@ BANDS, PLACES = 40, 7
 # Three bits of every place make a sketch. Of the places where signatures differ, 7 in 8 show: 49 of 280
 # at similarity 0.8, and more than 74 with a chance of about 1 in 10,000.
 SKETCH_BITS, SKETCH_LONGS, MOST_DIFFERENT = 3, 5, 74
+# Shingles are dealt to 1,024 buckets, and a bit of each says whether a text has an odd number there.
+PARITY_BITS = 10
+PARITY_LONGS = (1 << PARITY_BITS) // 64
 
 _ONE, _TWO = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -146,6 +149,23 @@ def _sketches(signature: np.ndarray) -> np.ndarray:
     return packed.reshape(len(mixed), -1).view(np.int64)
 
 
+def _parities(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One bit per document and bucket of shingles: whether the document has an odd number of them.
+
+    Two documents differ by at least one shingle at each bucket where their bits do.
+    """
+    doc, shingle = _shingles(hashes, starts)
+    bucket = (doc << PARITY_BITS) + (shingle >> np.uint64(64 - PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(bucket, minlength=(len(starts) - 1) << PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(-1, 1 << PARITY_BITS), axis=1).view(np.int64)
+
+
+def _buckets_apart(one: str, two: str) -> Column:
+    """Buckets at which the parities of two documents differ."""
+    differing = (F.get(one, F.lit(i)).bitwiseXOR(F.get(two, F.lit(i))) for i in range(PARITY_LONGS))
+    return sum((F.bit_count(x) for x in differing), F.lit(0))
+
+
 def _places_apart(one: str, two: str) -> Column:
     """Places at which two sketches differ."""
 
@@ -171,12 +191,13 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in range(0, len(batch), 1000):
             part = batch.slice(piece, 1000)
-            signature = bag_signatures(*_lists(part.column("hashes")))
+            hashes = _lists(part.column("hashes"))
+            signature = bag_signatures(*hashes)
             columns = [part.column("node")]
-            for values in (_band_keys(signature), _sketches(signature)):
+            for values in (_band_keys(signature), _sketches(signature), _parities(*hashes)):
                 offsets = pa.array(np.arange(0, values.size + 1, values.shape[1], dtype=np.int32))
                 columns.append(pa.ListArray.from_arrays(offsets, pa.array(values.reshape(-1))))
-            yield pa.record_batch(columns, names=["node", "bands", "sketch"])
+            yield pa.record_batch(columns, names=["node", "bands", "sketch", "parity"])
 
 
 def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,11 +235,15 @@ def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _pairs_of_rare_shingles(unsettled: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (``a``, ``b``) of different classes that can be similar, from ``node``, ``component``, ``sketch``.
+    """Pairs (``a``, ``b``) of different classes that can be similar, from ``unsettled`` texts.
+
+    ``unsettled`` has ``node``, ``component``, ``sketch`` and ``parity``.
 
     In one common order of all shingles, two texts of the given similarity share a shingle among the
     first of each text, up to the first that exceeds the part of the text that may differ. Rare
-    shingles come first in that order, so few texts meet at each.
+    shingles come first in that order, so few texts meet at each. All that two texts share lies at
+    or after the first shingle that they share, so a pair is left out where too little is left of
+    either text.
     """
     hashed = texts.join(unsettled.select("node"), "node").select("node", _word_hashes(F.col("text")).alias("hashes"))
     shingles = _kept(hashed.mapInArrow(_count_shingles, "node bigint, shingle bigint, times bigint"))
@@ -231,7 +256,8 @@ def _pairs_of_rare_shingles(unsettled: DataFrame, texts: DataFrame, similarity:
         .withColumn("total", F.sum("times").over(Window.partitionBy("node")))
         .filter((F.col("until") - F.col("times") <= F.col("total") * (1 - similarity) + 1e-6) & (F.col("n_texts") > 1))
     )
-    first = _kept(first.select("node", "shingle", "total").join(unsettled, "node"))
+    rest = (F.col("total") - F.col("until") + F.col("times")).alias("rest")
+    first = _kept(first.select("node", "shingle", "total", rest).join(unsettled, "node"))
     # Of two classes that meet at a shingle, one is not the largest there: pairs start from that one.
     sizes = first.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("shingle").agg(
@@ -239,11 +265,14 @@ def _pairs_of_rare_shingles(unsettled: DataFrame, texts: DataFrame, similarity:
     )
     starts = _kept(first.join(largest.filter("classes > 1"), "shingle").filter("component != largest").drop("classes", "largest"))
     one, two = starts.alias("one"), first.alias("two")
+    both = F.col("one.total") + F.col("two.total")
     pairs = one.join(
         two,
         (F.col("one.shingle") == F.col("two.shingle"))
         & (F.col("one.component") != F.col("two.component"))
         & (F.least("one.total", "two.total") >= F.greatest("one.total", "two.total") * similarity - 1e-6)
+        & (F.least("one.rest", "two.rest") >= both * (similarity / (1 + similarity)) - 1e-6)
+        & (_buckets_apart("one.parity", "two.parity") <= both * ((1 - similarity) / (1 + similarity)) + 1e-6)
         & (_places_apart("one.sketch", "two.sketch") <= MOST_DIFFERENT),
     )
     return pairs.select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct()
@@ -258,9 +287,9 @@ def near_duplicate_classes(texts: DataFrame, similarity: float = SIMILARITY) ->
     some = texts.filter(F.length(F.trim("text")) > 0)
     signed = some.select("node", _word_hashes(F.col("text")).alias("hashes")).filter(F.size("hashes") > 0)
     signed = _kept(
-        signed.mapInArrow(_sign, "node bigint, bands array<bigint>, sketch array<bigint>")
+        signed.mapInArrow(_sign, "node bigint, bands array<bigint>, sketch array<bigint>, parity array<bigint>")
         .groupBy("node")
-        .agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+        .agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch"), F.first("parity").alias("parity"))
     )
     members = signed.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -285,7 +314,7 @@ def near_duplicate_classes(texts: DataFrame, similarity: float = SIMILARITY) ->
     )
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     unsettled = placed.join(mixed.filter("low != high").select("band"), "band").select("node", "component").distinct()
-    unsettled = _kept(unsettled.join(signed.select("node", "sketch"), "node"))
+    unsettled = _kept(unsettled.join(signed.select("node", "sketch", "parity"), "node"))
     open_pairs = _pairs_of_rare_shingles(unsettled, one_each, similarity)
     more = _kept(compare_pairs(open_pairs, one_each).filter(F.col("similarity") >= similarity).select("a", "b"))
     return connected_components(links.unionByName(more)) if more.limit(1).count() else classes
