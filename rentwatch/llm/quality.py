@@ -17,8 +17,14 @@ from pyspark.sql import functions as F
 from rentwatch.config import materialize
 from rentwatch.llm.columns import bind, text_or_empty, words
 
-# Hash buckets for words and word pairs: the size of the weight table that every task gets.
-BUCKETS = 1 << 14
+# Words and pairs are counted in hash buckets: a power of two, so many that at most this many words
+# and pairs of the trusted documents fall into one on average, and never fewer than MIN_BUCKETS.
+BUCKET_LOAD = 16
+MIN_BUCKETS = 1 << 16
+# Up to this many buckets every task gets the whole weight table; a larger one is joined as Spark plans it.
+BROADCAST_BUCKETS = 1 << 22
+# Occurrences added to both sides of a ratio, so that rare words and pairs say little.
+PRIOR = 3.0
 # At most this many labelled documents form the trusted target; their ids are broadcast.
 TARGET_DOCS = 20_000
 MIN_WORDS = 50
@@ -93,39 +99,54 @@ def _duplicate_lines(text: Column) -> Column:
     return bind(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept)))
 
 
-def _word_rows(docs: DataFrame, *carried: str) -> DataFrame:
+def _word_rows(docs: DataFrame, buckets: int, *carried: str) -> DataFrame:
     """A row per word of the array column ``words``: the buckets of the word and of its pair."""
     spread = docs.select(*carried, "words", F.posexplode("words").alias("i", "word"))
     pair = F.xxhash64("word", F.get("words", F.col("i") + 1))
     return spread.select(
         *carried,
-        F.xxhash64("word").bitwiseAND(BUCKETS - 1).alias("one"),
-        pair.bitwiseAND(BUCKETS - 1).alias("two"),
+        F.xxhash64("word").bitwiseAND(buckets - 1).alias("one"),
+        pair.bitwiseAND(buckets - 1).alias("two"),
     )
 
 
-def ngram_weights(texts: DataFrame, target: DataFrame) -> DataFrame:
-    """Log ratio of target to corpus frequency for every hash bucket that occurs.
+def bucket_count(trusted_ngrams: int) -> int:
+    """Hash buckets for a target of so many words and word pairs.
+
+    Other words that share a bucket with one of the target blur its weight by about as many
+    occurrences as the target has per bucket. The table therefore grows with the target; the size of
+    the corpus does not matter.
+    """
+    needed = -(-trusted_ngrams // BUCKET_LOAD)
+    return max(MIN_BUCKETS, 1 << max(needed - 1, 0).bit_length())
+
+
+def ngram_weights(texts: DataFrame, target: DataFrame) -> tuple[DataFrame, int]:
+    """Log ratio of target to corpus frequency for every hash bucket that occurs, and the number of buckets.
 
     ``texts`` has ``doc_id`` and ``text``, ``target`` the ``doc_id`` of at most ``TARGET_DOCS``
-    trusted documents. The target's multinomial is smoothed towards the corpus by as many
-    pseudo-counts as there are buckets, so weights are near zero where labels say little, and all
-    zero without labels. Returns ``bucket`` and ``weight``, at most ``BUCKETS`` rows.
+    trusted documents. A bucket's occurrences in the target are compared with those expected from
+    the rest of the corpus, ``PRIOR`` added to both. One occurrence is left out of the corpus: that
+    of the document to be scored, which would else count against every word that only it has. Weights
+    are near zero where labels say little, and all zero without labels. The table has the columns
+    ``bucket`` and ``weight``.
     """
     trusted = target.select(F.col("doc_id").alias("trusted")).distinct().limit(TARGET_DOCS)
-    marked = texts.join(F.broadcast(trusted), F.col("doc_id") == F.col("trusted"), "left").select(
+    is_trusted = F.col("doc_id") == F.col("trusted")
+    size = texts.join(F.broadcast(trusted), is_trusted).agg(F.sum(F.size(words(F.col("text"))) * 2)).first()[0]
+    buckets = bucket_count(size or 0)
+    marked = texts.join(F.broadcast(trusted), is_trusted, "left").select(
         F.col("trusted").isNotNull().cast("bigint").alias("good"), words(F.col("text")).alias("words")
     )
     counts = materialize(
-        _word_rows(marked, "good")
+        _word_rows(marked, buckets, "good")
         .select("good", F.explode(F.array("one", "two")).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("raw"), F.sum("good").alias("good"))
     )
     totals = counts.agg(F.coalesce(F.sum("raw"), F.lit(1)), F.coalesce(F.sum("good"), F.lit(0))).first()
-    raw_share = F.col("raw") / F.lit(float(totals[0]))
-    good_share = (F.col("good") + BUCKETS * raw_share) / F.lit(float(totals[1] + BUCKETS))
-    return counts.select("bucket", F.log(good_share / raw_share).alias("weight"))
+    expected = (F.col("raw") - 1) * F.lit(totals[1] / totals[0])
+    return counts.select("bucket", F.log((F.col("good") + PRIOR) / (expected + PRIOR)).alias("weight")), buckets
 
 
 def judge_quality(
@@ -162,12 +183,13 @@ def judge_quality(
     facts = ["doc_id", *TEXT_KEY, *COUNTS]
     # A text without words still needs a row of its own.
     some = counted.withColumn("words", F.when(F.col("n_words") > 0, found).otherwise(F.array(F.lit(""))))
-    weights = ngram_weights(texts, target)
+    weights, buckets = ngram_weights(texts, target)
+    weights = F.broadcast(weights) if buckets <= BROADCAST_BUCKETS else weights
     one, two = weights.toDF("one", "weight_one"), weights.toDF("two", "weight_two")
     scored = (
-        _word_rows(some, "row", *facts)
-        .join(F.broadcast(one), "one", "left")
-        .join(F.broadcast(two), "two", "left")
+        _word_rows(some, buckets, "row", *facts)
+        .join(one, "one", "left")
+        .join(two, "two", "left")
         .groupBy("row")
         .agg(
             *[F.first(c).alias(c) for c in facts],

@@ -13,11 +13,13 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from rentwatch.llm import bpe
+from rentwatch.llm.columns import read_table
 from rentwatch.llm.language import fit, identify_languages
 from rentwatch.llm.main_text import compose_page, extract_text, main_text, page_blocks, parse_page, train_trees
-from rentwatch.llm.quality import COUNTS, drop_low_quality, judge_quality
+from rentwatch.llm.quality import COUNTS, THRESHOLD, drop_low_quality, judge_quality, trusted_documents
 from rentwatch.llm.url_rules import judge_urls
 from rentwatch.llm.warc import plan_records, read_records, write_archives
+from tests.conftest import data_root
 
 TEXTS = [
     None,
@@ -64,6 +66,22 @@ def test_quality_rejects_what_trusted_documents_lack(spark):
     assert {r.doc_id for r in left.collect()} == set(range(60))
 
 
+@pytest.mark.parametrize("size", [1_000, 10_000])
+def test_quality_tells_unseen_labelled_documents_apart_at_any_corpus_size(spark, size):
+    tables = str(data_root() / "sf0.1")
+    labels = read_table(spark, tables, "labels").filter(F.col("doc_id") < size)
+    unseen = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 0
+    docs = read_table(spark, tables, "documents").filter(F.col("doc_id") < size)
+    judged = judge_quality(docs, trusted_documents(labels.filter(~unseen))).filter("n_words >= 50")
+    low = (F.col("score") < THRESHOLD).cast("int")
+    good = unseen & (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    found = judged.join(labels, "doc_id").agg(
+        F.avg(F.when(F.col("quality") == 0, low)).alias("bad"), F.avg(F.when(good, low)).alias("good")
+    )
+    shares = found.first()
+    assert shares.bad > 0.95 and shares.good < 0.03
+
+
 def test_tokens_equal_those_of_merging(spark):
     rank_file = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     ranks = {token: rank for rank, token in bpe.read_tokens(rank_file).items()}
