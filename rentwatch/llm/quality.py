@@ -59,9 +59,8 @@ def _packed_windows(hashes: Column, bits: Column) -> Column:
         return F.coalesce(F.get(hashes, i), F.lit(0).cast("bigint"))
 
     def pack(first: Column, i: Column) -> Column:
-        mixed = first.bitwiseXOR(_shift("left", word(i + 1), 21)).bitwiseXOR(
-            _shift("rightunsigned", word(i + 2), 21)
-        )
+        # Packing drops the top bits, so those that stay must depend on all three words alike.
+        mixed = F.xxhash64(first, word(i + 1), word(i + 2))
         return _shift("left", mixed, bits).bitwiseOR(i.cast("bigint"))
 
     return F.sort_array(F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))), pack))
@@ -72,7 +71,8 @@ def _repeat_words(hashes: Column) -> Column:
 
     Sorting brings equal windows together; the words that windows with an equal neighbour cover are
     counted once each. A window's hash keeps 64 bits less the bits of a word position, so for a text
-    of 20,000 words the chance that any two different windows agree is below one in a million.
+    of 20,000 words the chance that any two different windows agree is below one in a million, and for
+    one of a million words about one in 35.
     """
 
     def count(h: Column, bits: Column) -> Column:

@@ -55,6 +55,12 @@ def test_quality_counts_match_plain_counting(spark):
     assert found[0].base_failed and found[6].base_failed
 
 
+def test_windows_that_differ_in_their_middle_word_are_no_repeats(spark):
+    text = " ".join(f"a w{i} b" for i in range(60_000))
+    row = judge_quality(documents(spark, [text]), spark.range(0).toDF("doc_id")).first()
+    assert row.n_repeat_words == counted(text)[-1] == 0
+
+
 def test_quality_rejects_what_trusted_documents_lack(spark):
     rng = random.Random(2)
     clean = [" ".join(f"w{rng.randrange(15)}" for _ in range(100)) for _ in range(60)]
