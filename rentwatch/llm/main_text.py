@@ -126,10 +126,11 @@ def parse_page(html: str) -> Node:
 class Block:
     """A block element with the text that lies directly in it, its place and its measures."""
 
-    __slots__ = ("node", "up", "down", "depth", "pieces", "own", "linked", "chars", "links", "tags", "odds")
+    __slots__ = ("node", "up", "down", "depth", "pieces", "own", "linked", "chars", "links", "tags", "odds", "place")
 
     def __init__(self, node: Node, up: Block | None):
         self.node, self.up, self.down = node, up, []
+        self.place = len(up.down) if up else 0
         self.depth = up.depth + 1 if up else 0
         self.pieces: list[tuple[int, str]] = []
         self.own = self.linked = self.chars = self.links = self.tags = 0
@@ -197,7 +198,6 @@ def block_features(blocks: list[Block]) -> np.ndarray:
         ug, ub, ut, ua = inherited[up] if up else (0, 0, 0, 0)
         inherited[block] = (ug + g, ub + b, ut + (node.tag in BAD_TAGS), ua + (node.tag in ("article", "main")))
         siblings = len(up.down) if up else 1
-        place = up.down.index(block) if up and siblings < 200 else 0
         rows.append(
             [
                 math.log1p(block.chars),
@@ -208,7 +208,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
                 block.chars / max(up.chars, 1) if up else 1.0,
                 min(block.depth, 30),
                 min(siblings, 200),
-                place / siblings,
+                block.place / siblings,
                 len(block.down),
                 node.tag == "p",
                 node.tag in HEADINGS,

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from rentwatch.llm import bpe
 from rentwatch.llm.columns import read_table
 from rentwatch.llm.language import fit, identify_languages
-from rentwatch.llm.main_text import compose_page, extract_text, main_text, page_blocks, parse_page, train_trees
+from rentwatch.llm.main_text import (
+    block_features,
+    compose_page,
+    extract_text,
+    main_text,
+    page_blocks,
+    parse_page,
+    train_trees,
+)
 from rentwatch.llm.quality import COUNTS, THRESHOLD, drop_low_quality, judge_quality, trusted_documents
 from rentwatch.llm.url_rules import judge_urls
 from rentwatch.llm.warc import plan_records, read_records, write_archives
@@ -134,6 +142,11 @@ def test_article_text_of_unseen_layouts(trees):
     assert right >= 0.85 * total
 
 
+def test_blocks_of_long_pages_keep_their_places():
+    rows = block_features(page_blocks(parse_page("<p>words</p>" * 500)))
+    assert rows[1:, 8].tolist() == [i / 500 for i in range(500)]
+
+
 def test_broken_and_empty_pages(spark, trees):
     words = "plain words of a long enough article paragraph " * 5
     html = f"<nav><a href=x>Menu</a></nav><article><h1>A &amp; B</h1><p>{words}<p>{words}<script>x()</script></article>"
