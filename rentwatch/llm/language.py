@@ -187,11 +187,14 @@ def label_texts(texts: Iterable[str | None], model: Model) -> np.ndarray:
 
 
 def training_texts(labelled: DataFrame, per_language: int = TRAIN_DOCS) -> list[tuple[str, str]]:
-    """At most ``per_language`` whole texts of each language of ``labelled`` (``text``, ``lang``)."""
-    chosen = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
+    """At most ``per_language`` different whole texts of each language of ``labelled`` (``text``, ``lang``)."""
     some = labelled.filter(F.length("text") > 0).dropna(subset=["text", "lang"])
-    some = some.withColumn("place", F.row_number().over(chosen)).filter(F.col("place") <= per_language)
-    return [(r["text"], r["lang"]) for r in some.select("text", "lang").orderBy("lang", "text").collect()]
+    some = some.select("text", "lang", F.xxhash64("text").alias("draw"))
+    # Copies count once: hashes are made distinct before they are ranked, and texts after they are found.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = some.select("lang", "draw").distinct().withColumn("place", place).filter(F.col("place") <= per_language)
+    texts = some.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").select("text", "lang").distinct()
+    return [(r["text"], r["lang"]) for r in texts.orderBy("lang", "text").collect()]
 
 
 def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rentwatch.llm import bpe
 from rentwatch.llm.columns import read_table
-from rentwatch.llm.language import fit, identify_languages
+from rentwatch.llm.language import fit, identify_languages, training_texts
 from rentwatch.llm.main_text import (
     block_features,
     compose_page,
@@ -169,6 +169,12 @@ def test_url_rules_listed_and_mined(spark):
     assert (found[103].host, found[104].host, found[104].verdict) == ("", "", "allow")
 
 
+def test_copies_take_one_place_among_training_texts(spark):
+    texts = [f"text {i}" for i in range(10) for _ in range(20)]
+    docs = spark.createDataFrame([(t, "aa") for t in texts], "text string, lang string")
+    assert len(set(training_texts(docs, per_language=5))) == len(training_texts(docs, per_language=5)) == 5
+
+
 def test_languages_of_held_out_and_odd_texts(spark):
     rng = random.Random(4)
     parts = {"aa": ["ba", "do", "ka"], "bb": ["sch", "ung", "ein"], "cc": ["eau", "oi", "que"]}
