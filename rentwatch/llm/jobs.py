@@ -17,7 +17,7 @@ from rentwatch.llm.mixing import mix_sources
 from rentwatch.llm.near_dedup import near_duplicates
 from rentwatch.llm.quality import judge_quality, trusted_documents
 from rentwatch.llm.sharding import assign_shards
-from rentwatch.llm.url_rules import judge_urls
+from rentwatch.llm.url_rules import host_and_path, judge_urls
 from rentwatch.llm.warc import plan_records, read_records, write_archives
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -44,11 +44,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page URL judged by the listed host rules, then by rules mined from labelled pages.
 
-    A page is bad if ``labels`` calls the document of the same number low in quality or toxic.
+    A page is bad if ``labels`` calls its document low in quality or toxic. The number that ends a
+    page's URL path is that of its document.
     """
     bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
-    labels = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("page_id"), bad.alias("bad"))
-    return judge_urls(read_table(spark, tables_dir, "pages"), labels, HOST_RULES)
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", bad.alias("bad"))
+    pages = read_table(spark, tables_dir, "pages")
+    number = F.regexp_extract(host_and_path(F.col("url"))[1], r"/(\d+)(\.html)?/?$", 1).try_cast("bigint")
+    labelled = pages.select("page_id", number.alias("doc_id")).join(labels, "doc_id").select("page_id", "bad")
+    return judge_urls(pages, labelled, HOST_RULES)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

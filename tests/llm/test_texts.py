@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rentwatch.llm import bpe
 from rentwatch.llm.columns import read_table
+from rentwatch.llm.jobs import url_verdicts
 from rentwatch.llm.language import fit, identify_languages, training_texts
 from rentwatch.llm.main_text import (
     block_features,
@@ -169,6 +170,16 @@ def test_url_rules_listed_and_mined(spark):
     assert (found[103].host, found[104].host, found[104].verdict) == ("", "", "allow")
 
 
+def test_page_labels_come_from_the_document_in_the_url(spark, scratch):
+    ends = ["", ".html", "/", "?page=2"]
+    urls = [f"http://{'spam' if i < 40 else 'good'}.example/en/{1000 + i}{ends[i % 4]}" for i in range(100)]
+    spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string").write.parquet(f"{scratch}/pages.parquet")
+    labels = [(1000 + i, int(i >= 40), 0) for i in range(100)]
+    spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    blocked = url_verdicts(spark, scratch).filter("verdict = 'block'").collect()
+    assert {r.page_id for r in blocked} == set(range(40))
+
+
 def test_copies_take_one_place_among_training_texts(spark):
     texts = [f"text {i}" for i in range(10) for _ in range(20)]
     docs = spark.createDataFrame([(t, "aa") for t in texts], "text string, lang string")
