@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwatch.config import run_dir
@@ -15,6 +15,7 @@ from rentwatch.llm.language import fit, identify_languages, training_texts
 from rentwatch.llm.main_text import extract_pages
 from rentwatch.llm.mixing import mix_sources
 from rentwatch.llm.near_dedup import near_duplicates
+from rentwatch.llm.personal_data import PLAIN_KINDS, find_personal_data, spans_text
 from rentwatch.llm.quality import judge_quality, trusted_documents
 from rentwatch.llm.sharding import assign_shards
 from rentwatch.llm.url_rules import host_and_path, judge_urls
@@ -120,3 +121,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit(training_texts(docs.filter(~held_out & F.col("doc_id").isNotNull())))
     found = identify_languages(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the number and places of its personal data."""
+    found = find_personal_data(read_table(spark, tables_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[count(kind.name) for kind in PLAIN_KINDS],
+        F.sha2(spans_text(F.col("plain")), 256).alias("base_sha256"),
+        spans_text(F.concat("plain", "judged")).alias("spans"),
+    )
