@@ -1,9 +1,8 @@
 """Exact de-duplication by a tree merge of sorted digest runs, in built-in expressions only.
 
 Every input partition first reduces its own rows to a sorted run: one entry per distinct text,
-with the identifier that stays and the number of rows seen. Runs are then merged over a tree, a
-fixed number of neighbouring runs into one at each level, until one run is left for every slice of
-the digest space. Each level keeps one entry per text and run, so a text copied into a third of
+with the identifier that stays and the number of rows seen. Runs are then merged in binomial rounds,
+neighbouring runs into one at each level, until one run is left for every slice of the digest space. Each level keeps one entry per text and run, so a text copied into a third of
 all rows costs one entry per run and never gathers in one task. Slices stay spread over the
 cluster at every level, the last included.
 
@@ -18,7 +17,8 @@ from pyspark.sql import functions as F
 
 from rentwatch.llm.columns import IDENTITY, text_identity, text_or_empty
 
-def merge_runs(digests: DataFrame, keep: str = "largest", levels: int = 2, fan_in: int = 16) -> DataFrame:
+
+def merge_runs(digests: DataFrame, keep: str = "largest", levels: int = 5, fan_in: int = 2) -> DataFrame:
     """One row per distinct text of ``digests`` (``doc_id`` and the identity columns).
 
     Returns the identity columns, ``keep_id`` (the largest or smallest non-null ``doc_id``) and
@@ -72,12 +72,11 @@ def drop_exact_duplicates(
     identifier and text, one of them stays. Columns of any name pass through.
     """
     identity = text_identity(text_or_empty(text_col))
-    slim = docs.select(F.col(id_col).alias("doc_id"), *identity)
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), *identity)
-    same = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    stay = rows.join(merge_runs(slim, keep), IDENTITY).filter(same)
-    # Identifiers that occur twice with one text: rare, and settled apart from the rest.
-    repeated = slim.groupBy("doc_id", *IDENTITY).count().filter("count > 1").select(IDENTITY).distinct()
-    once = stay.join(repeated, IDENTITY, "left_anti")
-    again = stay.join(repeated, IDENTITY, "left_semi").dropDuplicates(["doc_id", *IDENTITY])
-    return once.unionByName(again).select("row.*")
+    # As a struct, a missing identifier equals another missing one.
+    number = F.struct(F.col(id_col).alias("doc_id")).alias("number")
+    staying = merge_runs(docs.select(F.col(id_col).alias("doc_id"), *identity), keep)
+    staying = staying.select(F.struct(F.col("keep_id").alias("doc_id")).alias("number"), *IDENTITY)
+    rows = docs.select(F.struct("*").alias("row"), number, *identity)
+    # Texts are dealt out by identifier and text, so copies do not meet, and each text moves once.
+    key = ["number", *IDENTITY]
+    return rows.join(staying, key).dropDuplicates(key).select("row.*")
