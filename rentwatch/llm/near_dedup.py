@@ -16,8 +16,8 @@ their multisets:
    of another band. Bands whose documents are still unconnected may hold more links. Two texts can
    only be similar if they share one of their rarest shingles (the part of each text that may differ,
    counted from the rarest), so unconnected documents that do so are compared, unless the place of
-   that shingle, the parities of their shingles or a sketch of the signatures rule them out. A passage that thousands of otherwise different texts quote is not rare,
-   and does not bring them together.
+   that shingle, the parities of their shingles or a sketch of the signatures rule them out. A passage
+   that thousands of otherwise different texts quote is not rare, and does not bring them together.
 
 So a large group of near copies costs one comparison per document and band, no pair of different
 texts is left out, and equal texts are one node from the start.
@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from rentwatch.config import stored
 from rentwatch.llm.columns import text_or_empty, words
 from rentwatch.llm.components import connected_components
+from rentwatch.llm.hashing import STEP, mixed
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -48,14 +49,7 @@ SKETCH_BITS, SKETCH_LONGS, MOST_DIFFERENT = 3, 5, 74
 PARITY_BITS = 10
 PARITY_LONGS = (1 << PARITY_BITS) // 64
 
-_ONE, _TWO = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Scrambled 64-bit integers (a multiply and shift mixer)."""
-    x = (x ^ (x >> np.uint64(30))) * _TWO
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+_TWO = np.uint64(0xBF58476D1CE4E5B9)
 
 
 def _shingles(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +66,7 @@ def _shingles(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
         following = np.zeros(len(hashes), np.uint64)
         following[: len(hashes) - k] = hashes[k:]
         following[place + k >= size] = 0
-        rolled = _mixed(rolled * _ONE + following)
+        rolled = mixed(rolled * STEP + following)
     whole = place <= np.maximum(size - SHINGLE_WORDS, 0)
     return owner[whole], rolled[whole]
 
@@ -99,7 +93,7 @@ def bag_signatures(hashes: np.ndarray, starts: np.ndarray, places: int = BANDS *
     # One process per shingle and range of counts (low, high] that its count reaches into.
     parts, low, high = [], 0, 1
     while (reached := count > low).any():
-        seed = _mixed(shingle[reached] * _ONE + np.uint64(low))
+        seed = mixed(shingle[reached] * STEP + np.uint64(low))
         parts.append((doc[reached], seed, count[reached], np.full(reached.sum(), low), np.full(reached.sum(), high)))
         low, high = high, high * 2
     if not parts:
@@ -110,9 +104,9 @@ def bag_signatures(hashes: np.ndarray, starts: np.ndarray, places: int = BANDS *
 
     def draw(i: np.ndarray) -> None:
         """The next point of processes ``i``: its time, its place, and whether the count reaches it."""
-        state[i] = _mixed(state[i] + _ONE)
+        state[i] = mixed(state[i] + STEP)
         time[i] -= np.log(((state[i] >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53) / (places * width[i])
-        drawn = _mixed(state[i] ^ _TWO)
+        drawn = mixed(state[i] ^ _TWO)
         place[i] = doc[i] * places + (drawn & np.uint64(0xFFFFFFFF)).astype(np.int64) % places
         seen[i] = low[i] + (drawn >> np.uint64(40)).astype(float) * 2.0**-24 * width[i] < count[i]
 
@@ -135,18 +129,18 @@ def _band_keys(signature: np.ndarray) -> np.ndarray:
     values = signature.view(np.uint64).reshape(len(signature), BANDS, PLACES)
     key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), values.shape[:2]).copy()
     for place in range(PLACES):
-        key = _mixed(key * _ONE + values[:, :, place])
+        key = mixed(key * STEP + values[:, :, place])
     return key.view(np.int64)
 
 
 def _sketches(signature: np.ndarray) -> np.ndarray:
     """Some bits of every place of every signature, packed into longs: all first bits, all second ones, and so on."""
-    mixed = _mixed(signature.view(np.uint64))
-    packed = np.zeros((len(mixed), SKETCH_BITS, SKETCH_LONGS * 8), np.uint8)
+    places = mixed(signature.view(np.uint64))
+    packed = np.zeros((len(places), SKETCH_BITS, SKETCH_LONGS * 8), np.uint8)
     for bit in range(SKETCH_BITS):
-        one = ((mixed >> np.uint64(bit)) & np.uint64(1)).astype(np.uint8)
+        one = ((places >> np.uint64(bit)) & np.uint64(1)).astype(np.uint8)
         packed[:, bit, : -(-one.shape[1] // 8)] = np.packbits(one, axis=1)
-    return packed.reshape(len(mixed), -1).view(np.int64)
+    return packed.reshape(len(places), -1).view(np.int64)
 
 
 def _parities(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -300,8 +294,9 @@ def near_duplicate_classes(texts: DataFrame, similarity: float = SIMILARITY) ->
     lead = grouped.join(company, "node").groupBy("band").agg(F.max(F.struct("company", "node"))["node"].alias("first"))
     grouped = _kept(grouped.join(lead, "band"))
     stars = grouped.filter("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-    involved = grouped.select("node").distinct()
-    one_each = some.join(involved, "node", "left_semi").dropDuplicates(["node"]).select("node", "text")
+    # The texts to compare are sorted out once, by the same join at every size; all later joins read these.
+    involved = grouped.select("node").distinct().hint("merge")
+    one_each = _kept(some.join(involved, "node", "left_semi").dropDuplicates(["node"]).select("node", "text"))
     near = _kept(compare_pairs(stars, one_each))
     links = near.filter(F.col("similarity") >= similarity).select("a", "b")
 
@@ -312,8 +307,8 @@ def near_duplicate_classes(texts: DataFrame, similarity: float = SIMILARITY) ->
         .join(classes, "node", "left")
         .select("band", "node", F.coalesce("component", "node").alias("component"))
     )
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    unsettled = placed.join(mixed.filter("low != high").select("band"), "band").select("node", "component").distinct()
+    spans = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    unsettled = placed.join(spans.filter("low != high").select("band"), "band").select("node", "component").distinct()
     unsettled = _kept(unsettled.join(signed.select("node", "sketch", "parity"), "node"))
     open_pairs = _pairs_of_rare_shingles(unsettled, one_each, similarity)
     more = _kept(compare_pairs(open_pairs, one_each).filter(F.col("similarity") >= similarity).select("a", "b"))
@@ -348,11 +343,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document left of each class of near duplicates, all columns unchanged."""
+    """``docs`` with one document left of each class of near duplicates, all columns unchanged.
+
+    The document that stays is the one :func:`near_duplicates` names, which also says how null and empty
+    texts, missing identifiers and repeated rows count. Rows that repeat the identifier and text of a
+    document that stays all stay. Columns of any name pass through, and an empty table stays empty.
+    """
     judged = near_duplicates(docs, id_col, text_col)
     gone = judged.filter(~F.col("kept")).select(F.col("doc_id").alias("gone_id"), F.col("node").alias("gone_node"))
     rows = docs.select(
         F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), F.xxhash64(text_or_empty(text_col)).alias("node")
     )
     same = (F.col("node") == F.col("gone_node")) & F.col("doc_id").eqNullSafe(F.col("gone_id"))
-    return rows.join(gone.distinct(), same, "left_anti").select("row.*")
+    return rows.join(gone.distinct().hint("merge"), same, "left_anti").select("row.*")
