@@ -6,6 +6,9 @@ text from longest match to longest match, keeps a match only if it is compatible
 before it, and otherwise tries a shorter one or steps back. Compatibility of two tokens is looked
 up once and remembered. All matches come from one pass of an Aho-Corasick automaton, which takes
 strings; bytes are given to it as Latin-1 characters.
+
+The method is that of the "bpe" crate, described in "So many tokens, so little time" (van Antwerpen
+and Neubeck, 2024).
 """
 
 from __future__ import annotations
@@ -177,6 +180,23 @@ def encode_text(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) ->
     return encode(text.cast("string"))
 
 
+def encode_and_decode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """A struct of ``ids``, as :func:`encode_text` gives them, and ``decoded``, the bytes they stand for.
+
+    Both come from one pass, so a task needs one Python worker and one token table.
+    """
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(rank_file, pattern)
+        for texts in batches:
+            ids = [encoder.encode(t.as_py() or "") for t in texts]
+            decoded = pa.array([unpack(x, encoder.token) for x in ids], pa.binary())
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "decoded"])
+
+    return both(text.cast("string"))
+
+
 def decode_ids(ids: Column, rank_file: bytes) -> Column:
     """The bytes that a column of packed token ids stands for; null gives no bytes."""
 

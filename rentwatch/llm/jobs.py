@@ -68,13 +68,12 @@ def tokenized_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     """
     ranks = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
     docs = read_table(spark, tables_dir, "documents")
-    encoded = docs.select("doc_id", bpe.encode_text(F.col("text"), ranks).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.decode_ids(F.col("ids"), ranks).alias("decoded"))
-    return decoded.select(
+    tokens = docs.select("doc_id", bpe.encode_and_decode(F.col("text"), ranks).alias("tokens"))
+    return tokens.select(
         "doc_id",
-        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.floor(F.octet_length("tokens.ids") / 4).alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
