@@ -11,7 +11,7 @@ never a row per word.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwatch.config import materialize
@@ -21,12 +21,11 @@ from rentwatch.llm.columns import bind, text_or_empty, words
 # and pairs of the trusted documents fall into one on average, and never fewer than MIN_BUCKETS.
 BUCKET_LOAD = 16
 MIN_BUCKETS = 1 << 16
-# Up to this many buckets every task gets the whole weight table; a larger one is joined as Spark plans it.
-BROADCAST_BUCKETS = 1 << 22
 # Occurrences added to both sides of a ratio, so that rare words and pairs say little.
 PRIOR = 3.0
-# At most this many labelled documents form the trusted target; their ids are broadcast.
-TARGET_DOCS = 20_000
+# The trusted target has at most this many labelled documents with at most this many words. Both
+# bounds hold at every size of the corpus, so the weight table never exceeds 4,194,304 buckets.
+TARGET_DOCS, TARGET_WORDS = 20_000, 1 << 25
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # Mean log ratio below which a document is rejected.
@@ -121,20 +120,33 @@ def bucket_count(trusted_ngrams: int) -> int:
     return max(MIN_BUCKETS, 1 << max(needed - 1, 0).bit_length())
 
 
+def _sample_order(column: str) -> list[Column]:
+    return [F.xxhash64(column), F.col(column)]
+
+
+def _in_sample_order(target: DataFrame) -> DataFrame:
+    """The first ``TARGET_DOCS`` documents by seeded hash, the same ones on every run."""
+    return target.select("doc_id").dropna().distinct().orderBy(*_sample_order("doc_id")).limit(TARGET_DOCS)
+
+
 def ngram_weights(texts: DataFrame, target: DataFrame) -> tuple[DataFrame, int]:
     """Log ratio of target to corpus frequency for every hash bucket that occurs, and the number of buckets.
 
-    ``texts`` has ``doc_id`` and ``text``, ``target`` the ``doc_id`` of at most ``TARGET_DOCS``
-    trusted documents. A bucket's occurrences in the target are compared with those expected from
-    the rest of the corpus, ``PRIOR`` added to both. One occurrence is left out of the corpus: that
+    ``texts`` has ``doc_id`` and ``text``, ``target`` the ``doc_id`` of trusted documents. Of these the
+    first by seeded hash are used, ``TARGET_DOCS`` and ``TARGET_WORDS`` at most. A bucket's occurrences
+    in the target are compared with those expected from the rest of the corpus, ``PRIOR`` added to both. One occurrence is left out of the corpus: that
     of the document to be scored, which would else count against every word that only it has. Weights
     are near zero where labels say little, and all zero without labels. The table has the columns
     ``bucket`` and ``weight``.
     """
-    trusted = target.select(F.col("doc_id").alias("trusted")).distinct().limit(TARGET_DOCS)
+    trusted = _in_sample_order(target).select(F.col("doc_id").alias("trusted"))
     is_trusted = F.col("doc_id") == F.col("trusted")
-    size = texts.join(F.broadcast(trusted), is_trusted).agg(F.sum(F.size(words(F.col("text"))) * 2)).first()[0]
-    buckets = bucket_count(size or 0)
+    sizes = texts.join(F.broadcast(trusted), is_trusted).select("trusted", F.size(words(F.col("text"))).alias("n"))
+    so_far = F.sum("n").over(Window.orderBy(*_sample_order("trusted")))
+    sizes = sizes.groupBy("trusted").agg(F.sum("n").alias("n"))
+    sample = materialize(sizes.withColumn("so_far", so_far).filter(F.col("so_far") <= TARGET_WORDS))
+    trusted, size = sample.select("trusted"), sample.agg(F.max("so_far")).first()[0]
+    buckets = bucket_count(2 * (size or 0))
     marked = texts.join(F.broadcast(trusted), is_trusted, "left").select(
         F.col("trusted").isNotNull().cast("bigint").alias("good"), words(F.col("text")).alias("words")
     )
@@ -184,8 +196,7 @@ def judge_quality(
     # A text without words still needs a row of its own.
     some = counted.withColumn("words", F.when(F.col("n_words") > 0, found).otherwise(F.array(F.lit(""))))
     weights, buckets = ngram_weights(texts, target)
-    weights = F.broadcast(weights) if buckets <= BROADCAST_BUCKETS else weights
-    one, two = weights.toDF("one", "weight_one"), weights.toDF("two", "weight_two")
+    one, two = (F.broadcast(weights.toDF(c, f"weight_{c}")) for c in ("one", "two"))
     scored = (
         _word_rows(some, buckets, "row", *facts)
         .join(one, "one", "left")
@@ -209,13 +220,15 @@ def judge_quality(
 def trusted_documents(labels: DataFrame) -> DataFrame:
     """Ids of documents that labels call good and not toxic, ``TARGET_DOCS`` at most, by seeded hash."""
     good = labels.filter((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0))
-    return good.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCS)
+    return _in_sample_order(good)
 
 
 def drop_low_quality(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, all columns unchanged.
 
-    The verdict depends on the text alone, so rejected texts are taken out by their identity.
+    The verdict depends on the text alone, so rejected texts are taken out by their identity, repeated
+    rows and all. Null and empty texts are rejected, columns of any name pass through, and an empty
+    table stays empty.
     """
     rejected = judge_quality(docs, target, id_col, text_col).filter(~F.col("kept")).select(TEXT_KEY).distinct()
     rows = docs.select(F.struct("*").alias("row"), *_text_key(text_or_empty(text_col)))
