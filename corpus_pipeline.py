@@ -46,16 +46,15 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as packed BPE token ids, with the bytes that these decode to checked by digest."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    encoded = docs.select("doc_id", "lang", "source", bpe.encode_text(F.col("text"), ranks).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decode_ids(F.col("ids"), ranks))
-    return decoded.select(
+    tokens = docs.select("doc_id", "lang", "source", bpe.encode_and_decode(F.col("text"), ranks).alias("tokens"))
+    return tokens.select(
         "doc_id",
         "lang",
         "source",
-        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
-        "ids",
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.floor(F.octet_length("tokens.ids") / 4).alias("n_tokens"),
+        "tokens.ids",
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
