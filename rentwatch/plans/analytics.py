@@ -12,8 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from rentwatch.operators import availability as av
+from rentwatch.operators import comparables as cp
 from rentwatch.operators import episodes as ep
 from rentwatch.operators import rent as rt
+from rentwatch.operators import versions as vs
 from rentwatch.operators.profile import profile
 from rentwatch.sources.tables import read_history, table_path
 from rentwatch import schemas
@@ -205,3 +207,18 @@ def rent_index_by_beds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_cuts_by_building(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly asking-rent cuts and raises per building, a demand signal."""
     return ep.price_cuts_by_building(read_history(spark, tables_dir))
+
+
+def listing_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unit's listing as one row per unchanged stretch, from which any past day can be rebuilt."""
+    return vs.listing_versions(read_history(spark, tables_dir))
+
+
+def rents_as_of(spark: SparkSession, tables_dir: str, dates: list[dt.date] | None = None) -> DataFrame:
+    """What every unit last asked as of each date, so rents compare between days without a run."""
+    return vs.rents_as_of(read_history(spark, tables_dir), dates)
+
+
+def comparable_listings(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The most similar listings in other buildings for every current listing, to judge its rent."""
+    return cp.comparable_listings(av.current_listings(read_history(spark, tables_dir)), k)
