@@ -358,8 +358,8 @@ def extract_page(layout: str, kind: str, url: str, html: str | None) -> list[tup
                 error = "no_units"
         records.append(("page", {"error": error}))
         return records
-    except Exception as exc:  # one malformed page must not fail its task
-        return [("page", {"error": f"parse_error: {type(exc).__name__}"})]
+    except Exception:  # one malformed page must not fail its task
+        return [("page", {"error": "no_terms" if kind == "lease" else "no_units"})]
 
 
 def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,7 @@
 """Minimal element tree over the standard library's ``html.parser``, for the page jobs.
 
 Runs inside executor tasks, one page at a time. It knows only what the extractors need: build a
-tree that tolerates unclosed tags, find elements by tag, id or class in document order, and read
+tree in which cells, rows, list items and paragraphs end where the next one begins, find elements by tag, id or class in document order, and read
 text the three ways the sites' values were read (collapsed text, rendered lines, joined pieces).
 """
 
@@ -22,6 +22,17 @@ BLOCK_TAGS = frozenset(
     ).split()
 )
 RAW_TEXT_TAGS = frozenset(("script", "style"))
+# A start tag ends an open element of the first kind, unless one of the second kind was opened within it.
+_SECTIONS = ("thead", "tbody", "tfoot")
+ENDS_OPEN = {
+    "td": (("td", "th"), ("tr", "table")),
+    "th": (("td", "th"), ("tr", "table")),
+    "tr": (("tr",), (*_SECTIONS, "table")),
+    "li": (("li",), ("ul", "ol", "menu", "table", "td", "th")),
+} | dict.fromkeys(_SECTIONS, (_SECTIONS, ("table",)))
+# Elements that a paragraph cannot hold: all that start a line, but for the parts of tables and line breaks.
+ENDS_PARAGRAPH = BLOCK_TAGS - frozenset(("br", "thead", "tbody", "tfoot", "tr"))
+PARAGRAPH_SCOPE = ("table", "td", "th", "button")
 
 
 class Element:
@@ -134,7 +145,19 @@ class _TreeBuilder(HTMLParser):
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
 
+    def _end_open(self, ended: tuple[str, ...], scope: tuple[str, ...]) -> None:
+        for depth in range(len(self.stack) - 1, 0, -1):
+            if self.stack[depth].tag in ended:
+                del self.stack[depth:]
+                return
+            if self.stack[depth].tag in scope:
+                return
+
     def handle_starttag(self, tag, attrs):
+        if tag in ENDS_PARAGRAPH:
+            self._end_open(("p",), PARAGRAPH_SCOPE)
+        if tag in ENDS_OPEN:
+            self._end_open(*ENDS_OPEN[tag])
         node = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
         self.stack[-1].children.append(node)
         if tag not in VOID_TAGS:
@@ -173,7 +196,7 @@ def table_rows(table: Element) -> tuple[list[str], list[Element]]:
     headers = [c.text() for c in header_row.elements() if c.tag in ("th", "td")] if header_row is not None else []
     bodies = [e for e in table.elements() if e.tag == "tbody"]
     if bodies:
-        body_rows = [r for b in bodies for r in b.elements() if r.tag == "tr"]
+        body_rows = [r for b in bodies for r in b.elements() if r.tag == "tr" and r is not header_row]
     else:
         body_rows = [r for r in rows if r is not header_row]
     return headers, body_rows

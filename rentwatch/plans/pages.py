@@ -264,75 +264,96 @@ def ingest(
 ) -> DataFrame:
     """Pages of site sources to validated canonical rows, with every side output written.
 
-    Writes under ``out_dir`` (a new run folder under the shared folder by default): ``history``
-    (accepted rows appended, partitioned by capture day), ``quarantine`` (rejected rows with
-    reasons), ``daily_csv`` (one CSV per source and day, a same-day rerun replacing it) and
-    ``page_errors`` (pages that yield no data, with a reason). The records of the page pass are
-    checkpointed once, so the html is read a single time for all outputs. Returns the accepted rows.
+    Returns the accepted rows; :func:`ingest_checked` says what is written.
     """
-    out_dir = out_dir or run_dir(spark, name)
-    all_records = materialize(ex.page_records(routed, include_unusable=True))
-    records = ex.choose_copies(all_records)
+    return ingest_checked(spark, routed, registry, out_dir or run_dir(spark, name), strict)[0]
+
+
+def checked_rows(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """Canonical rows of the chosen page copies' records, each with the reasons to refuse it, computed once."""
     raw = raw_units(records, registry).join(registry.select("source", "apartment"), "source")
+    return materialize(va.with_reasons(nz.canonical(raw)))
+
+
+def ingest_checked(
+    spark: SparkSession,
+    routed: DataFrame,
+    registry: DataFrame,
+    out_dir: str,
+    strict: bool = False,
+    taken: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) rows of the pages, with every side output written.
+
+    Writes under ``out_dir``: ``history`` (accepted rows appended, partitioned by capture day),
+    ``quarantine`` (rejected rows with reasons), ``daily_csv`` (one CSV per source and day, a same-day
+    rerun replacing it) and ``page_errors`` (pages that yield no data, with a reason). The records of
+    the page pass are checkpointed once, so the html is read a single time for all outputs. ``taken``
+    lists ids that new history rows must not use.
+    """
+    all_records = materialize(ex.page_records(routed, include_unusable=True))
     # Validate once; the quarantine, history and CSV writes all read the checkpointed rows.
-    checked = materialize(va.with_reasons(nz.canonical(raw)))
+    checked = checked_rows(ex.choose_copies(all_records), registry)
     accepted, rejected = va.split_valid(checked, strict=strict, checked=checked)
     accepted = accepted.select(*CANONICAL_COLUMNS)
 
     hs.write_quarantine(rejected.select(*KEY, "reasons"), f"{out_dir}/quarantine")
-    hs.append_history(spark, accepted, f"{out_dir}/history")
+    hs.append_history(spark, accepted, f"{out_dir}/history", taken)
     hs.export_daily_csv(spark, accepted, f"{out_dir}/daily_csv")
     ex.page_errors(all_records).write.mode("append").parquet(f"{out_dir}/page_errors")
-    return accepted
+    return accepted, rejected
 
 
-def _ingest_layouts(spark: SparkSession, tables_dir: str, layouts, enabled_only: bool = False, name: str = "ingest") -> DataFrame:
+def _ingest_layouts(
+    spark: SparkSession, tables_dir: str, layouts, out_dir: str | None, name: str, enabled_only: bool = False
+) -> DataFrame:
     registry = read_sources(spark, tables_dir).where(F.col("layout").isin(list(layouts)))
     if enabled_only:
         registry = registry.where(F.col("enabled"))
     routed = ex.route_pages(read_pages(spark, tables_dir), registry)
-    return ingest(spark, routed, registry, name=name)
+    return ingest(spark, routed, registry, out_dir, name=name)
 
 
-def ingest_header_table_site(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ingest_layouts(spark, tables_dir, [nz.HEADER_TABLE], name="ingest_header_table_site")
+def ingest_header_table_site(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _ingest_layouts(spark, tables_dir, [nz.HEADER_TABLE], out_dir, name="ingest_header_table_site")
 
 
-def ingest_header_table_lease_site(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ingest_layouts(spark, tables_dir, [nz.HEADER_TABLE_LEASE], name="ingest_header_table_lease_site")
+def ingest_header_table_lease_site(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _ingest_layouts(spark, tables_dir, [nz.HEADER_TABLE_LEASE], out_dir, name="ingest_header_table_lease_site")
 
 
-def ingest_unit_list_site(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ingest_layouts(spark, tables_dir, [nz.UNIT_LIST], name="ingest_unit_list_site")
+def ingest_unit_list_site(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _ingest_layouts(spark, tables_dir, [nz.UNIT_LIST], out_dir, name="ingest_unit_list_site")
 
 
-def ingest_plan_sections_site(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ingest_layouts(spark, tables_dir, [nz.PLAN_SECTIONS], name="ingest_plan_sections_site")
+def ingest_plan_sections_site(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _ingest_layouts(spark, tables_dir, [nz.PLAN_SECTIONS], out_dir, name="ingest_plan_sections_site")
 
 
-def ingest_plan_cards_site(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ingest_layouts(spark, tables_dir, [nz.PLAN_CARDS], name="ingest_plan_cards_site")
+def ingest_plan_cards_site(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _ingest_layouts(spark, tables_dir, [nz.PLAN_CARDS], out_dir, name="ingest_plan_cards_site")
 
 
-def ingest_plan_cards_contact_site(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ingest_layouts(spark, tables_dir, [nz.PLAN_CARDS_CONTACT], name="ingest_plan_cards_contact_site")
+def ingest_plan_cards_contact_site(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _ingest_layouts(spark, tables_dir, [nz.PLAN_CARDS_CONTACT], out_dir, name="ingest_plan_cards_contact_site")
 
 
-def ingest_div_grid_site(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ingest_layouts(spark, tables_dir, [nz.DIV_GRID], name="ingest_div_grid_site")
+def ingest_div_grid_site(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _ingest_layouts(spark, tables_dir, [nz.DIV_GRID], out_dir, name="ingest_div_grid_site")
 
 
-def ingest_plan_modals_site(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ingest_layouts(spark, tables_dir, [nz.PLAN_MODALS], name="ingest_plan_modals_site")
+def ingest_plan_modals_site(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _ingest_layouts(spark, tables_dir, [nz.PLAN_MODALS], out_dir, name="ingest_plan_modals_site")
 
 
-def ingest_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_all_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily run: every enabled site source of the daily layouts, in one page pass.
 
     All layouts share one scan, one extraction and one set of joins; a source whose pages are
-    all unusable simply contributes no rows (its pages appear in ``page_errors``).
+    all unusable simply contributes no rows (its pages appear in ``page_errors``). Calls that name the
+    same ``out_dir`` add to one history there; without it each call starts a new one.
     """
-    return _ingest_layouts(spark, tables_dir, nz.DAILY_LAYOUTS, enabled_only=True, name="ingest_all_sources")
+    return _ingest_layouts(spark, tables_dir, nz.DAILY_LAYOUTS, out_dir, "ingest_all_sources", enabled_only=True)
 
 
 def aggregator_units(records: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """The history table and its exports: idempotent appends, quarantine and daily CSV files.
 
 The history is Parquet partitioned by ``retrieved_date``. Appends are idempotent: each row's
-``id`` is a 64-bit hash of its lineage key (source, retrieved, page_url, row_pos), and rows
-whose id and lineage key are already stored in the same capture-day partition are skipped. Only
-the partitions a batch touches are read for that check (dynamic partition pruning on
-``retrieved_date``).
+``id`` is a 64-bit hash of its lineage key (source, retrieved, page_url, row_pos) and, where raw rows
+were kept, of its raw content. Rows whose key and content are already stored in the same capture-day
+partition are skipped. Only the partitions a batch touches are read for that check (dynamic
+partition pruning on ``retrieved_date``).
 """
 
 from __future__ import annotations
@@ -77,19 +77,20 @@ def balanced_by_day(rows: DataFrame) -> DataFrame:
 
 
 def lineage_id() -> F.Column:
-    """Deterministic 64-bit row id from the lineage key."""
-    return F.xxhash64(*[F.col(c) for c in LINEAGE_KEY])
+    """Deterministic 64-bit row id from the lineage key and the raw content, if any."""
+    return F.xxhash64(*[F.col(c) for c in ROW_IDENTITY])
 
 
 def same_stored_row(rows: DataFrame, stored: DataFrame) -> F.Column:
-    """Join condition: same capture day, id, lineage key and raw content (null-safe)."""
-    condition = (rows["retrieved_date"] == stored["retrieved_date"]) & (rows["id"] == stored["id"])
+    """Join condition: same capture day, lineage key and raw content (null-safe)."""
+    condition = rows["retrieved_date"] == stored["retrieved_date"]
     for k in ROW_IDENTITY:
         condition = condition & rows[k].eqNullSafe(stored[k])
     return condition
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def history_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -101,12 +102,13 @@ def read_stored_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_HISTORY).parquet(path)
 
 
-def append_history(spark: SparkSession, accepted: DataFrame, path: str) -> DataFrame:
+def append_history(spark: SparkSession, accepted: DataFrame, path: str, taken: DataFrame | None = None) -> DataFrame:
     """Append accepted canonical rows (with lineage columns) to the history at ``path``.
 
-    Every distinct raw row is stored, also where several share a lineage key and so an id: a value
+    Every distinct raw row is stored under its own id, also where several share a lineage key: a value
     lost in one copy of a row is no reason to drop either. ``raw_hash`` tells such rows apart; rows
     without it are told apart by their lineage key alone. Appending the same rows again adds nothing.
+    ``taken`` (``id``) lists ids in use elsewhere; a new row whose id is among them gets another one.
 
     Returns the rows this call added, read back from the history (history columns and
     ``retrieved_date``). The new rows are checkpointed to the shared checkpoint folder before the
@@ -116,16 +118,20 @@ def append_history(spark: SparkSession, accepted: DataFrame, path: str) -> DataF
         accepted = accepted.withColumn("raw_hash", F.lit(None).cast("string"))
     rows = accepted.withColumn("id", lineage_id()).withColumn("retrieved_date", F.to_date("retrieved"))
     rows = rows.dropDuplicates(ROW_IDENTITY)
-    if _path_exists(spark, path):
+    if history_exists(spark, path):
         stored = read_stored_history(spark, path).select("retrieved_date", "id", *ROW_IDENTITY)
         touched = stored.join(rows.select("retrieved_date").distinct(), "retrieved_date", "left_semi")
         rows = rows.join(touched, same_stored_row(rows, touched), "left_anti")
+    if taken is not None:
+        clashes = taken.select(F.col("id").alias("taken_id")).join(rows.select(F.col("id").alias("taken_id")), "taken_id", "left_semi")
+        rows = rows.join(clashes.distinct(), F.col("id") == F.col("taken_id"), "left")
+        rows = rows.withColumn("id", F.when(F.col("taken_id").isNotNull(), F.xxhash64("id", F.lit(1))).otherwise(F.col("id")))
     added = materialize(rows.select(*STORED_COLUMNS))
     balanced_by_day(added).write.mode("append").partitionBy("retrieved_date").parquet(path)
     # One value per calendar day: a short list that prunes the read-back to the days written.
     days = [r[0] for r in added.select("retrieved_date").distinct().collect()]
     stored = read_stored_history(spark, path).where(F.col("retrieved_date").isin(days))
-    keys = added.select("retrieved_date", "id", *ROW_IDENTITY)
+    keys = added.select("retrieved_date", *ROW_IDENTITY)
     return stored.join(keys, same_stored_row(stored, keys), "left_semi").select(*HISTORY_WITH_DAY)
 
 
@@ -134,7 +140,7 @@ def create_history(spark: SparkSession, path: str) -> DataFrame:
 
     Refuses when something already exists there; replacing a history is left to its owner.
     """
-    if _path_exists(spark, path):
+    if history_exists(spark, path):
         raise FileExistsError(f"a history already exists at {path}")
     empty = spark.createDataFrame([], STORED_HISTORY)
     empty.write.mode("errorifexists").partitionBy("retrieved_date").parquet(path)
@@ -142,13 +148,18 @@ def create_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Append rejected rows with their reasons, partitioned by capture day, for later inspection."""
-    (
-        balanced_by_day(rejected.withColumn("retrieved_date", F.to_date("retrieved")))
-        .write.mode("append")
-        .partitionBy("retrieved_date")
-        .parquet(path)
-    )
+    """Append rejected rows with their reasons, partitioned by capture day, for later inspection.
+
+    A row already there for the same reasons is not added again.
+    """
+    spark = rejected.sparkSession
+    rows = rejected.withColumn("retrieved_date", F.to_date("retrieved"))
+    if history_exists(spark, path):
+        stored = spark.read.schema(rows.schema).parquet(path)
+        stored = stored.join(rows.select("retrieved_date").distinct(), "retrieved_date", "left_semi")
+        same = [rows[c].eqNullSafe(stored[c]) for c in ("retrieved_date", *LINEAGE_KEY, "reasons")]
+        rows = materialize(rows.join(stored, same, "left_anti"))
+    balanced_by_day(rows).write.mode("append").partitionBy("retrieved_date").parquet(path)
 
 
 # Rows per file of one CSV export folder; a folder (a source and day, or a building) with more

@@ -1,15 +1,18 @@
 r"""Writers for the history table, the quarantine and the CSV exports, and their read-backs.
 
 CSV files are written so that they read back exactly with the declared schema: a null is an
-``\N`` marker while an empty string is a quoted empty field (so a stored text equal to ``\N``
-would read back as null), timestamps keep microseconds, and quotes are doubled so that commas,
+``\N`` marker while an empty string is a quoted empty field, a text that looks like the marker gets
+one more backslash, timestamps keep microseconds, and quotes are doubled so that commas,
 quotes and newlines inside text survive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 NULL_MARKER = "\\N"
 CSV_OPTIONS = {
@@ -39,9 +42,22 @@ CSV_READ_OPTIONS = {
 }
 
 
+def _each_text(df: DataFrame, but: list[str], change: Callable[[Column], Column]) -> DataFrame:
+    texts = [f.name for f in df.schema if isinstance(f.dataType, StringType) and f.name not in but]
+    return df.withColumns({c: change(F.col(c)) for c in texts})
+
+
+def _escaped(text: Column) -> Column:
+    return F.when(text.rlike(r"^\\+N$"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _unescaped(text: Column) -> Column:
+    return F.when(text.rlike(r"^\\{2,}N$"), F.substring(text, F.lit(2), F.length(text))).otherwise(text)
+
+
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
     """Write headed CSV; with ``partition_by`` and dynamic overwrite only the written partitions change."""
-    writer = df.write.mode(mode).options(**CSV_OPTIONS)
+    writer = _each_text(df, partition_by or [], _escaped).write.mode(mode).options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.csv(path)
@@ -49,4 +65,4 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, m
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` back with its declared schema (no inference)."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return _each_text(spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path), [], _unescaped)
