@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Composed pages that the classifier is trained on.
-TRAIN_PAGES = 400
+TRAIN_PAGES = 800
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = set("script style template noscript head iframe svg object".split())
@@ -69,19 +70,29 @@ class _Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.here = Node("html", [], None)
+        # How many elements of each tag are open, so that a stray end tag costs no search.
+        self.open: Counter[str] = Counter()
+
+    def _leave(self, node: Node) -> None:
+        """Close ``node`` and everything open inside it."""
+        while self.here is not node.parent:
+            self.open[self.here.tag] -= 1
+            self.here = self.here.parent
 
     def _close(self, tags: set[str], within: set[str]) -> None:
         node = self.here
         while node is not None and node.tag not in within:
             if node.tag in tags and node.parent is not None:
-                self.here = node.parent
+                self._leave(node)
                 return
             node = node.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
             # Both stand for the page itself; a body also ends a head left open.
-            self.here = self.root if tag == "body" else self.here
+            if tag == "body":
+                self.here = self.root
+                self.open.clear()
             return
         if tag in BLOCKS:
             self._close({"head"}, BLOCKS)
@@ -95,13 +106,16 @@ class _Tree(HTMLParser):
         self.here.inside.append(node)
         if tag not in VOID:
             self.here = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag not in VOID and tag not in BLOCKS and self.here.parent is not None:
-            self.here = self.here.parent
+            self._leave(self.here)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.open[tag]:
+            return
         node = self.here
         while node is not None and node.tag != tag:
             # An inline end tag does not reach out of its block.
@@ -109,7 +123,7 @@ class _Tree(HTMLParser):
                 return
             node = node.parent
         if node is not None and node.parent is not None:
-            self.here = node.parent
+            self._leave(node)
 
     def handle_data(self, data: str) -> None:
         self.here.inside.append(data)
@@ -223,7 +237,8 @@ def decode(blocks: list[Block], split_cost: float = 8.0) -> list[str]:
     """Texts of the chosen blocks in page order.
 
     A subtree is taken whole, left out whole, or split among its children and its own text. Every
-    split costs a little, so a choice changes inside a subtree only where the odds there say so.
+    split costs a little, so a choice changes inside a subtree only where the odds there say so. A wrapper
+    around one block is passed through for nothing.
     """
     taken: dict[Block, float] = {}
     best: dict[Block, float] = {}
@@ -231,7 +246,8 @@ def decode(blocks: list[Block], split_cost: float = 8.0) -> list[str]:
     for block in reversed(blocks):
         own = block.odds * math.log1p(block.own)
         taken[block] = own + sum(taken[x] for x in block.down)
-        mixed = max(own, 0.0) + sum(best[x] for x in block.down) - split_cost
+        parts = len(block.down) + (block.own > 0)
+        mixed = max(own, 0.0) + sum(best[x] for x in block.down) - (split_cost if parts > 1 else 0.0)
         options = {"take": taken[block], "leave": 0.0, "split": mixed}
         choice[block] = max(options, key=options.get)
         best[block] = options[choice[block]]
@@ -284,8 +300,12 @@ def compose_page(rng: random.Random) -> str:
         return f"<{tag}{named}>{inner}</{tag}>"
 
     def article() -> str:
-        parts = [f"<h1 data-keep>{text(3, 12)}</h1>"]
-        for _ in range(rng.randint(1, 12)):
+        # Running text stands in paragraphs on most pages, else directly in the container, cut by line breaks.
+        bare = rng.random() < 0.3
+        parts = [f"<{(t := rng.choice(['h1', 'h1', 'h2']))} data-keep>{text(1, 12)}</{t}>"] if rng.random() < 0.75 else []
+        if bare:
+            parts += [text(5, 150) + rng.choice(["<br>", "<br><br>", " <b>and</b> "]) for _ in range(rng.randint(1, 8))]
+        for _ in range(rng.randint(0, 2) if bare else rng.choice([1, rng.randint(1, 12)])):
             kind = rng.random()
             if kind < 0.75:
                 parts.append(f"<p data-keep>{text(1, 120)}</p>")
@@ -302,7 +322,7 @@ def compose_page(rng: random.Random) -> str:
             [("article", ""), ("main", ""), ("div", ' class="content"'), ("div", ' id="main"'), ("div", ""), ("section", "")]
             + [("div", ' class="post-body"'), ("div", ' class="entry"'), ("article", ' class="story"')]
         )
-        return f"<{tag}{named}>{''.join(parts)}</{tag}>"
+        return f"<{tag}{named}{' data-keep' if bare else ''}>{''.join(parts)}</{tag}>"
 
     head = f"<{(t := rng.choice(['header', 'div']))} class='{rng.choice(['header', 'masthead', 'top'])}'>{text(1, 8)}</{t}>"
     foot = f"<{(t := rng.choice(['footer', 'div']))} class='footer'>&copy; {text(2, 25)}</{t}>"
