@@ -2,12 +2,16 @@
 
 Frequent pattern growth finds combinations of URL tokens that occur with bad labels. Combinations
 with enough support and confidence become blocking rules, and an inverted index from token to rule
-finds the rules that each URL meets. Built-in expressions and Spark ML only; URL texts never leave
+finds the rules that each URL meets. Tokens that stand on the same labelled pages say the same, so they
+are mined as one item, and any of them stands for all; else every combination of them would be a
+candidate. Built-in expressions and Spark ML only; URL texts never leave
 the row that holds them.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,19 +45,40 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(labels, parts), lambda x: ~x.rlike(r"^(host|path):\d*$")))
 
 
+def token_items(pages: DataFrame, min_bad: int) -> DataFrame:
+    """The item (``item``) of every ``token`` of ``pages`` that at least ``min_bad`` bad pages have.
+
+    ``pages`` has ``page``, ``tokens`` and ``bad``. Tokens of exactly the same pages share an item, named
+    by the first of them; pages are compared by their number and the sum of their hashes.
+    """
+    places = pages.select(F.explode("tokens").alias("token"), "bad", F.xxhash64("page").cast("decimal(38,0)").alias("place"))
+    known = places.groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("bad").alias("n_bad"), F.sum("place").alias("where")
+    )
+    known = known.filter(F.col("n_bad") >= min_bad)
+    return known.join(known.groupBy("n", "where").agg(F.min("token").alias("item")), ["n", "where"]).select("token", "item")
+
+
 def mine_rules(
     pages: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
-) -> DataFrame:
-    """Blocking rules from pages with ``tokens`` and a boolean ``bad``.
+) -> tuple[DataFrame, DataFrame]:
+    """Blocking rules from pages with ``tokens`` and a boolean ``bad``, and the items they are made of.
 
     A combination must occur with a bad label in a share of ``min_support`` of the pages and in
     ``MIN_PAGES`` at least. It is dropped if one of its subsets blocks with at least the same
-    confidence. Returns ``rule_id``, ``tokens``, ``n_tokens``, ``confidence`` and ``support``.
+    confidence. Rules have ``rule_id``, ``tokens`` (items), ``n_tokens``, ``confidence`` and ``support``;
+    the second table gives the ``item`` of every ``token``.
     """
-    support = min(1.0, max(min_support, MIN_PAGES / max(pages.count(), 1)))
-    marked = pages.select(
-        F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens")).alias("items")
-    )
+    pages = materialize(pages.select(F.monotonically_increasing_id().alias("page"), "tokens", "bad"))
+    total = max(pages.count(), 1)
+    support = min(1.0, max(min_support, MIN_PAGES / total))
+    items = materialize(token_items(pages, math.ceil(support * total)))
+    # A page's items are those whose naming token it has.
+    found = pages.select("page", "bad", F.explode("tokens").alias("item")).join(items.select("item").distinct(), "item")
+    marked = found.groupBy("page", "bad").agg(F.collect_list("item").alias("items"))
+    marked = marked.select(F.when(F.col("bad"), F.concat("items", F.array(F.lit(BAD)))).otherwise(F.col("items")).alias("items"))
+    # Pages without any item still count toward the share that a rule must reach.
+    support = min(1.0, support * total / max(marked.count(), 1))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(marked)
     rules = materialize(
         model.associationRules.filter(F.col("consequent") == F.array(F.lit(BAD)))
@@ -73,10 +98,10 @@ def mine_rules(
         .select("rule_id")
         .distinct()
     )
-    return rules.join(covered, "rule_id", "left_anti")
+    return rules.join(covered, "rule_id", "left_anti"), items
 
 
-def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+def matching_rules(urls: DataFrame, rules: DataFrame, items: DataFrame) -> DataFrame:
     """The strongest rule that each set of URL tokens meets, by inverted index.
 
     ``urls`` has one row per distinct ``tokens`` array. Only tokens that occur in a rule are looked
@@ -84,9 +109,9 @@ def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     ``rule_tokens``.
     """
     index = rules.select("rule_id", "n_tokens", "confidence", "tokens", F.explode("tokens").alias("token"))
-    found = urls.select("tokens", F.explode("tokens").alias("token")).join(
-        index.withColumnRenamed("tokens", "rule_tokens"), "token"
-    )
+    found = urls.select("tokens", F.explode("tokens").alias("token")).join(items, "token")
+    found = found.select("tokens", F.col("item").alias("token")).distinct()
+    found = found.join(index.withColumnRenamed("tokens", "rule_tokens"), "token")
     met = (
         found.groupBy("tokens", "rule_id", "n_tokens", "confidence", "rule_tokens")
         .count()
@@ -126,7 +151,7 @@ def judge_urls(
     parsed = parsed.withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
     known = labels.filter(F.col("bad").isNotNull()).groupBy("page_id").agg(F.max("bad").alias("bad"))
     mined = mine_rules(parsed.join(known, "page_id").select("tokens", "bad"))
-    matched = matching_rules(parsed.select("tokens").distinct(), mined)
+    matched = matching_rules(parsed.select("tokens").distinct(), *mined)
     rule, verdict = listed_rule(F.col("host"), F.col("path"), rules)
     blocked = F.when(F.col("rule").isNull(), F.col("confidence"))
     return (
