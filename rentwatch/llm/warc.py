@@ -80,6 +80,10 @@ def _parse(record: bytes) -> dict:
     }
 
 
+# Schemes that Hadoop's file systems and Arrow's name differently.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
 def plan_records(
     pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:
@@ -118,6 +122,21 @@ def plan_records(
     )
 
 
+def store_uri(folder: str) -> str:
+    """A folder as Spark names it, in the form that Arrow's file systems know."""
+    scheme, colon, place = folder.partition(":")
+    if not colon or "/" in scheme:
+        return f"file://{folder}"
+    if scheme == "file":
+        return f"file:///{place.lstrip('/')}"
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}:{place}"
+
+
+def open_store(folder: str) -> tuple[pa.fs.FileSystem, str]:
+    """The file system that holds ``folder``, and the folder's path there."""
+    return pa.fs.FileSystem.from_uri(store_uri(folder))
+
+
 def write_archives(records: DataFrame, folder: str) -> DataFrame:
     """Write ``records`` (:func:`plan_records`) as archives under ``folder`` and return the index.
 
@@ -127,7 +146,7 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
     archives = f"{folder.rstrip('/')}/archives"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = pa.fs.FileSystem.from_uri(archives if "://" in archives else f"file://{archives}")
+        store, root = open_store(archives)
         store.create_dir(root, recursive=True)
         name, at, out = f"{uuid.uuid4().hex}.warc.gz", 0, None
         date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -157,7 +176,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     archives = f"{folder.rstrip('/')}/archives"
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = pa.fs.FileSystem.from_uri(archives if "://" in archives else f"file://{archives}")
+        store, root = open_store(archives)
         schema = pa.schema(
             [("url", pa.string()), ("record_type", pa.string()), ("record_key", pa.string())]
             + [("refers_to", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())]
