@@ -31,6 +31,7 @@ ROUNDS = 40
 # Words labelled at a time.
 BATCH_WORDS = 1_000_000
 
+# Runs of word characters other than digits; of these, only runs with a letter are words.
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -43,6 +44,11 @@ class Model:
     moves: np.ndarray
 
 
+def find_words(text: str) -> list[str]:
+    """The words of a text in lower case. Numerals such as those in circles are no letters."""
+    return [w for w in WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
+
 def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed features of all ``words``, word by word: features, their word's number, first place of each word.
 
@@ -117,7 +123,7 @@ def fit(texts: list[tuple[str, str]], seed: int = 0) -> Model:
     labels = sorted({language for _, language in texts})
     passages = []
     for text, language in texts:
-        found = WORD.findall(text.lower())
+        found = find_words(text)
         while found:
             cut = int(rng.integers(5, 80))
             passages.append((found[:cut], labels.index(language)))
@@ -177,7 +183,7 @@ def label_texts(texts: Iterable[str | None], model: Model) -> np.ndarray:
         sizes.clear()
 
     for text in texts:
-        found = WORD.findall((text or "").lower())
+        found = find_words(text or "")
         words += found
         sizes.append(len(found))
         if len(words) > BATCH_WORDS:

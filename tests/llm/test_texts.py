@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from rentwatch.llm import bpe
 from rentwatch.llm.columns import read_table
 from rentwatch.llm.jobs import url_verdicts
-from rentwatch.llm.language import fit, identify_languages, training_texts
+from rentwatch.llm.language import find_words, fit, identify_languages, training_texts
 from rentwatch.llm.main_text import (
     block_features,
     compose_page,
@@ -27,7 +28,7 @@ from rentwatch.llm.main_text import (
 )
 from rentwatch.llm.quality import COUNTS, THRESHOLD, drop_low_quality, judge_quality, trusted_documents
 from rentwatch.llm.url_rules import judge_urls
-from rentwatch.llm.warc import plan_records, read_records, write_archives
+from rentwatch.llm.warc import plan_records, read_records, store_uri, write_archives
 from tests.conftest import data_root
 
 TEXTS = [
@@ -129,7 +130,7 @@ def test_archives_give_back_every_record(spark, scratch):
 
 @pytest.fixture(scope="module")
 def trees(spark):
-    return train_trees(spark, pages=200)
+    return train_trees(spark)
 
 
 def test_article_text_of_unseen_layouts(trees):
@@ -156,6 +157,7 @@ def test_broken_and_empty_pages(spark, trees):
     texts = {r.id: r.text for r in rows.select("id", main_text(F.col("html"), trees).alias("text")).collect()}
     assert texts[0].split("\n") == ["A & B", words.strip(), words.strip()]
     assert texts[1] == texts[2] == ""
+    assert texts[3] == words.strip()
 
 
 def test_url_rules_listed_and_mined(spark):
@@ -199,3 +201,45 @@ def test_languages_of_held_out_and_odd_texts(spark):
     found = {r.doc_id: r for r in identify_languages(docs, model).collect()}
     assert {i: found[i].lang_pred for i in found} == {i: x for i, _, x in asked}
     assert all(0 <= r.score <= 1 for r in found.values())
+
+
+def test_url_words_that_always_come_together_are_mined_as_one(spark):
+    path = "/".join(f"w{i}" for i in range(30))
+    pages = [(i, f"http://a.example/{path}/{'bad' if i % 2 else 'good'}/{i}") for i in range(200)]
+    pages += [(300 + i, f"http://b.example/{'w3/bad' if i % 2 else 'bad'}/x{i}") for i in range(10)]
+    labels = spark.createDataFrame([(i, i % 2 == 1) for i in range(200)], "page_id int, bad boolean")
+    judged = judge_urls(spark.createDataFrame(pages, "page_id int, url string"), labels, [])
+    assert {r.page_id for r in judged.filter("verdict = 'block'").collect()} == {i for i, u in pages if "bad" in u}
+
+
+def test_articles_outside_paragraphs_are_found_whole(trees):
+    # Invented sentences in layouts that training pages are composed without.
+    fog = "Rain fell on the harbour all night and the boats stayed in. By noon the fog had lifted over the pier."
+    talk = "The council met on Tuesday to talk about the new bridge. Nobody could say when the work would end."
+    menu = '<nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">About us</a></li></ul></nav>'
+    layouts = {
+        f"{menu}<div>{fog} {talk}</div>": f"{fog} {talk}",
+        f"{menu}<article>{fog}</article><footer>&copy; 2024 Example</footer>": fog,
+        f"{menu}<div class='content'>{fog}<br><br>{talk}</div>": f"{fog} {talk}",
+        f"<p>{fog}</p>": fog,
+        f"{menu}<p>{fog}</p><footer>&copy; 2024 Example</footer>": fog,
+        f"{menu}<article><h1>Fog</h1><p>{fog}</p><p>{talk}</p></article>": f"Fog\n{fog}\n{talk}",
+        f"{menu}<main><h2>Fog lifts</h2>{fog}<br>{talk}</main>": f"Fog lifts\n{fog} {talk}",
+        f"{menu}{'<div>' * 6}<p>{fog}</p><p>{talk}</p>{'</div>' * 6}": f"{fog}\n{talk}",
+        f"{fog} {talk}": f"{fog} {talk}",
+        f"<article><h1>Fog at noon</h1><p>{fog}</p></article><div class='comments'><p>{talk}</p></div>": f"Fog at noon\n{fog}",
+    }
+    found = {page: extract_text(f"<html><body>{page}</body></html>", trees) for page in layouts}
+    assert found == layouts
+
+
+def test_stray_end_tags_take_no_search():
+    started = time.process_time()
+    parse_page("<div>" * 8000 + "</section>" * 100_000)
+    assert time.process_time() - started < 5
+
+
+def test_numerals_are_no_letters_and_archive_folders_have_arrow_names():
+    assert find_words("② ½ Ⅷ Été b1c") == ["été", "b", "c"]
+    names = {"s3a://b/x": "s3://b/x", "file:/t/x": "file:///t/x", "/t/x": "file:///t/x", "hdfs://n/x": "hdfs://n/x"}
+    assert {folder: store_uri(folder) for folder in names} == names
