@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 # Documents per language that the model is fitted on, chosen by seeded hash.
 TRAIN_DOCS = 150
+# Parts of a language that are searched for these on their own before the language as a whole.
+PARTS = 16
 FEATURE_BITS = 17
 FEATURES = 1 << FEATURE_BITS
 ROUNDS = 40
@@ -197,8 +199,12 @@ def training_texts(labelled: DataFrame, per_language: int = TRAIN_DOCS) -> list[
     some = labelled.filter(F.length("text") > 0).dropna(subset=["text", "lang"])
     some = some.select("text", "lang", F.xxhash64("text").alias("draw"))
     # Copies count once: hashes are made distinct before they are ranked, and texts after they are found.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = some.select("lang", "draw").distinct().withColumn("place", place).filter(F.col("place") <= per_language)
+    # The lowest ones are first taken of many parts of a language, as one language may hold most documents.
+    drawn = some.select("lang", "draw").distinct().withColumn("part", F.pmod("draw", F.lit(PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
+        drawn = drawn.withColumn("place", place).filter(F.col("place") <= per_language)
+    drawn = drawn.select("lang", "draw")
     texts = some.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").select("text", "lang").distinct()
     return [(r["text"], r["lang"]) for r in texts.orderBy("lang", "text").collect()]
 
