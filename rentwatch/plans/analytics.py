@@ -10,11 +10,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rentwatch.functions.text import timestamp_ntz_literal
 from rentwatch.operators import availability as av
 from rentwatch.operators import comparables as cp
 from rentwatch.operators import episodes as ep
 from rentwatch.operators import rent as rt
+from rentwatch.operators import rent_summaries as rs
 from rentwatch.operators import versions as vs
 from rentwatch.operators.profile import profile
 from rentwatch.sources.tables import read_history, table_path
@@ -222,3 +225,21 @@ def rents_as_of(spark: SparkSession, tables_dir: str, dates: list[dt.date] | Non
 def comparable_listings(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The most similar listings in other buildings for every current listing, to judge its rent."""
     return cp.comparable_listings(av.current_listings(read_history(spark, tables_dir)), k)
+
+
+def rolling_median_rent(
+    spark: SparkSession, tables_dir: str, days: int = 28, summaries_dir: str | None = None
+) -> DataFrame:
+    """The median rent of the trailing weeks for every day, answered from stored daily summaries.
+
+    Summaries are kept under ``summaries_dir`` (a new folder by default). If it holds some already, only
+    capture days after its last one are summarised.
+    """
+    path = f"{summaries_dir or run_dir(spark, 'rolling_median_rent')}/rent_summaries"
+    history = read_history(spark, tables_dir)
+    if hs.history_exists(spark, path):
+        last = spark.read.schema(rs.SUMMARY).parquet(path).agg(F.max("retrieved_date")).first()[0]
+        if last is not None:
+            history = history.where(F.col("retrieved") >= timestamp_ntz_literal(last + dt.timedelta(days=1)))
+    rs.summarise_rents(history).write.mode("append").parquet(path)
+    return rs.rolling_median_rent(spark.read.schema(rs.SUMMARY).parquet(path), days)

@@ -8,7 +8,9 @@ import random
 import pytest
 
 from rentwatch.operators.comparables import comparable_listings
+from rentwatch.operators.rent_summaries import rolling_median_rent, summarise_rents
 from rentwatch.operators.versions import listing_versions, rents_as_of
+from rentwatch.plans import analytics
 from rentwatch.schemas import HISTORY
 from rentwatch.sources.tables import clean_history
 
@@ -73,3 +75,32 @@ def test_comparables_equal_comparing_all_pairs(spark, k):
         for rank, c in enumerate(sorted(others, key=lambda c: (abs(c.sqft - s.sqft), c.id))[:k], 1):
             expected[s.id, rank] = c.id
     assert found == expected
+
+
+def test_rolling_medians_come_close_to_exact_ones(spark, odd_dir, scratch):
+    history = clean_history(spark.read.parquet(f"{odd_dir}/availabilities.parquet")).cache()
+    rows = [(r.apartment, r.beds, r.retrieved_date, r.rent) for r in history.collect()]
+    # Two parts of every day are summarised apart, as if half of the rows had been stored late.
+    halves = [summarise_rents(history.filter(f"id % 2 = {half}")) for half in (0, 1)]
+    found = rolling_median_rent(halves[0].unionByName(halves[1]), days=7).collect()
+    assert len(found) == len({(r.level, r.apartment, r.beds, r.retrieved_date) for r in found})
+    groups = {("all", None, None, d) for _, _, d, _ in rows} | {("apartment", a, None, d) for a, _, d, _ in rows}
+    groups |= {("beds", None, b, d) for _, b, d, _ in rows}
+    assert {(r.level, r.apartment, r.beds, r.retrieved_date) for r in found} == groups
+    for r in random.Random(1).sample(found, 150):
+        first = r.retrieved_date - dt.timedelta(days=6)
+        of_group = [x for x in rows if r.apartment in (None, x[0]) and r.beds in (None, x[1]) and first <= x[2] <= r.retrieved_date]
+        rents = sorted(rent for *_, rent in of_group if rent is not None)
+        assert r.n_rents == len(rents)
+        if rents:
+            below, upto = sum(x < r.approx_median for x in rents), sum(x <= r.approx_median for x in rents)
+            assert below < upto and below + 1 <= len(rents) * 0.51 + 1 and upto >= len(rents) * 0.49 - 1
+        else:
+            assert r.approx_median is None
+
+
+def test_stored_summaries_are_not_made_again(spark, odd_dir, scratch):
+    first = analytics.rolling_median_rent(spark, odd_dir, 28, scratch).count()
+    stored = spark.read.parquet(f"{scratch}/rent_summaries").count()
+    assert analytics.rolling_median_rent(spark, odd_dir, 28, scratch).count() == first == stored
+    assert spark.read.parquet(f"{scratch}/rent_summaries").count() == stored
