@@ -16,13 +16,14 @@ from rentwatch.functions.text import timestamp_ntz_literal
 from rentwatch.operators import availability as av
 from rentwatch.operators import comparables as cp
 from rentwatch.operators import episodes as ep
+from rentwatch.operators import letters as lt
 from rentwatch.operators import rent as rt
 from rentwatch.operators import rent_summaries as rs
 from rentwatch.operators import versions as vs
 from rentwatch.operators.profile import profile
 from rentwatch.sources.tables import read_history, table_path
 from rentwatch import schemas
-from rentwatch.config import run_dir
+from rentwatch.config import materialize, run_dir
 from rentwatch.sources import history_store as hs
 
 AS_OF = av.DEFAULT_AS_OF
@@ -243,3 +244,18 @@ def rolling_median_rent(
             history = history.where(F.col("retrieved") >= timestamp_ntz_literal(last + dt.timedelta(days=1)))
     rs.summarise_rents(history).write.mode("append").parquet(path)
     return rs.rolling_median_rent(spark.read.schema(rs.SUMMARY).parquet(path), days)
+
+
+def market_letters(
+    spark: SparkSession, tables_dir: str, period: str = "week", out_dir: str | None = None
+) -> DataFrame:
+    """Write the market letter of every period, one Markdown file each, and return them with their figures.
+
+    Each letter lies in its own folder ``period_start=<date>`` under ``out_dir``.
+    """
+    letters = materialize(lt.market_letters(read_history(spark, tables_dir), period))
+    files = letters.select("period_start", "body").repartition("period_start")
+    files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period_start").text(
+        out_dir or run_dir(spark, "market_letters")
+    )
+    return letters

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import re
 from pathlib import Path
@@ -134,3 +135,41 @@ def test_csv_keeps_text_that_looks_like_a_missing_value(spark, scratch):
     rows = spark.createDataFrame([(t,) for t in (None, "", "\\N", "\\\\N", "\\\\\\N", "N", "\\", "a,\"b\"\n")], "text string")
     write_csv(rows, f"{scratch}/csv")
     assert differing(read_csv(spark, f"{scratch}/csv", rows.schema), rows) == 0
+
+
+def test_archive_fills_in_the_runs_that_the_history_lacks(spark, scratch):
+    header = ["Apartment", "Plan", "Unit", "Bedrooms", "Beds", "Baths", "Sq_ft", "Rent", "Availability", "Retrieved"]
+    morning, noon = "2024-03-01 08:00:00.000123", "2024-03-01 12:00:00.000000"
+
+    def archived(building, unit, at, plan="", rent="", bedrooms="1"):
+        return [building, plan, unit, bedrooms, "1.0", "1.0", "500.0", rent, "2024-03-05", at]
+
+    # Building names and labels made up to be hard to store.
+    odd = ' Pier "9", East\nWing '
+    rows = [
+        archived(odd, "007", noon, plan=" A,1 ", rent="900.5"),
+        archived(odd, "007", noon, plan=" A,1 ", rent="900.5"),
+        archived(odd, "", noon, bedrooms=""),
+        archived("B", "1", morning, rent="1"),
+    ]
+    Path(scratch, "archive").mkdir()
+    for name, part in (("a", rows[:1]), ("b", rows[1:])):
+        with open(f"{scratch}/archive/{name}.csv", "w", newline="", encoding="utf-8") as f:
+            csv.writer(f, lineterminator="\n").writerows([header, *part])
+    held = [(dt.datetime(2024, 3, 1, 8, 0, 0, 123), "", 0, "B", None, "2", "1", 1.0, 1.0, 500.0, 5.0, dt.date(2024, 3, 5))]
+    stored = "retrieved timestamp_ntz, page_url string, row_pos int, apartment string, plan string, unit string, "
+    stored += "bedrooms string, beds double, baths double, sqft double, rent double, available_date date"
+    hs.append_history(spark, spark.createDataFrame(held, stored).withColumn("source", F.lit("b")), f"{scratch}/history")
+
+    added = upkeep.import_csv_archive(spark, f"{scratch}/archive", f"{scratch}/history").collect()
+    at = dt.datetime(2024, 3, 1, 12)
+    assert sorted((r.apartment, r.unit, r.plan or "", r.rent or 0, r.bedrooms, r.retrieved) for r in added) == [
+        (odd, "", "", 0, "", at),
+        (odd, "007", " A,1 ", 900.5, "1", at),
+        (odd, "007", " A,1 ", 900.5, "1", at),
+    ]
+    assert [r.plan for r in added if not r.unit] == [None]
+    history = hs.read_stored_history(spark, f"{scratch}/history")
+    assert history.count() == history.select("id").distinct().count() == 4
+    assert upkeep.import_csv_archive(spark, f"{scratch}/archive", f"{scratch}/history").count() == 0
+    assert hs.read_stored_history(spark, f"{scratch}/history").count() == 4
