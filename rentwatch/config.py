@@ -114,6 +114,7 @@ PARTITION_BYTES = 256 * 1024 * 1024
 # Rows per Arrow batch handed to the Python page pass: pages are large strings, so batches are
 # kept small enough that a batch of the largest pages stays well inside executor memory.
 PAGE_BATCH_ROWS = 500
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def cluster_settings(total_cores: int, largest_shuffle_bytes: int | None = None) -> dict[str, str]:
@@ -123,7 +124,8 @@ def cluster_settings(total_cores: int, largest_shuffle_bytes: int | None = None)
     ``PARTITION_BYTES`` of the largest expected shuffle when that is larger (a full-history
     backfill); adaptive execution then coalesces small partitions and splits skewed ones. Input
     splits are ``PARTITION_BYTES``. Broadcast joins stay capped by the threshold, so only sides
-    whose measured size is small (the site registry, per-building maxima) are broadcast.
+    whose measured size is small (the site registry, per-building maxima) are broadcast. Streams keep
+    their state in RocksDB, outside the heap.
     """
     partitions = total_cores * 3
     if largest_shuffle_bytes:
@@ -139,4 +141,5 @@ def cluster_settings(total_cores: int, largest_shuffle_bytes: int | None = None)
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.execution.arrow.maxRecordsPerBatch": str(PAGE_BATCH_ROWS),
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
     }
