@@ -171,5 +171,7 @@ def test_archive_fills_in_the_runs_that_the_history_lacks(spark, scratch):
     assert [r.plan for r in added if not r.unit] == [None]
     history = hs.read_stored_history(spark, f"{scratch}/history")
     assert history.count() == history.select("id").distinct().count() == 4
+    # Rows of one building share their hash, which then takes next to no room.
+    assert history.where("retrieved_date = '2024-03-01' and raw_hash is not null").select("raw_hash").distinct().count() == 1
     assert upkeep.import_csv_archive(spark, f"{scratch}/archive", f"{scratch}/history").count() == 0
     assert hs.read_stored_history(spark, f"{scratch}/history").count() == 4
