@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import base64
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pieces and token pairs remembered per Python worker before their memory is started afresh.
-REMEMBERED = 100_000
+REMEMBERED = 400_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -43,18 +43,33 @@ def read_tokens(rank_file: bytes) -> dict[int, bytes]:
     return {int(rank): base64.b64decode(token) for token, rank in pairs}
 
 
+class Remembered(dict):
+    """Packed token ids by text, found on first use."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.find(text)
+        if len(text) < 100:
+            self[text] = ids
+        return ids
+
+
 class Encoder:
     """BPE by backtracking over longest matches, for one table of token ranks."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         self.token = read_tokens(rank_file)
         self.ranks = {token: rank for rank, token in self.token.items()}
+        self.sizes = [len(self.token.get(rank, b"")) for rank in range(max(self.token) + 1)]
         self.split = regex.compile(pattern)
         self.shorter: dict[int, int] = {}
         self.halves: dict[int, tuple[int, int]] = {}
         self.merged: dict[tuple[int, int], int] = {}
         self.compatible: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = Remembered(lambda piece: np.array(self._encode_bytes(piece.encode()), "<u4").tobytes())
         self._learn_merges()
         self.automaton = ahocorasick.Automaton()
         for rank, token in self.token.items():
@@ -111,53 +126,56 @@ class Encoder:
     def _encode_bytes(self, data: bytes) -> list[int]:
         if data in self.ranks:
             return [self.ranks[data]]
-        longest = [0] * len(data)
-        for end, (size, rank) in self.automaton.iter(data.decode("latin-1")):
-            longest[end - size + 1] = rank  # later ends are longer matches
-        if len(self.compatible) > REMEMBERED:
-            self.compatible.clear()
-        open_at = bytearray(b"\1") * (len(data) + 1)
+        size = len(data)
+        longest = [0] * (size + 1)
+        for end, (length, rank) in self.automaton.iter(data.decode("latin-1")):
+            longest[end - length + 1] = rank  # later ends are longer matches
+        sizes, compatible = self.sizes, self.compatible
+        if len(compatible) > REMEMBERED:
+            compatible.clear()
+        closed: set[int] = set()
         out: list[int] = []
-        at, rank = 0, longest[0]
-        while at < len(data):
-            end = at + len(self.token[rank])
-            fits = open_at[end]
-            if fits and out:
-                pair = out[-1], rank
-                fits = self.compatible.get(pair)
+        at, rank, before = 0, longest[0], None
+        while at < size:
+            end = at + sizes[rank]
+            fits = end not in closed
+            if fits and before is not None:
+                pair = before, rank
+                fits = compatible.get(pair)
                 if fits is None:
-                    fits = self.compatible[pair] = self._fits(*pair)
+                    fits = compatible[pair] = self._fits(*pair)
             if fits:
                 out.append(rank)
-                at = end
-                rank = longest[at] if at < len(data) else 0
+                at, before, rank = end, rank, longest[end]
             elif rank in self.shorter:
                 rank = self.shorter[rank]
             else:
                 # No token fits here: the one before must end elsewhere.
-                open_at[at] = 0
+                closed.add(at)
                 rank = out.pop()
-                at -= len(self.token[rank])
+                before = out[-1] if out else None
+                at -= sizes[rank]
         return out
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers."""
-        known, found = self.pieces, []
-        if len(known) > REMEMBERED:
-            known.clear()
-        for piece in self.split.findall(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = np.array(self._encode_bytes(piece.encode()), "<u4").tobytes()
-                if len(piece) < 100:
-                    known[piece] = ids
-            found.append(ids)
-        return b"".join(found)
+        if len(self.pieces) > REMEMBERED:
+            self.pieces.clear()
+        return b"".join(map(self.pieces.__getitem__, self.split.findall(text)))
+
+
+def token_table(token: dict[int, bytes]) -> pa.Array:
+    """The bytes of every token, at the place of its id."""
+    return pa.array([token.get(i) for i in range(max(token) + 1)], pa.large_binary())
 
 
-def unpack(ids: bytes, token: dict[int, bytes]) -> bytes:
-    """The bytes that packed token ids stand for."""
-    return b"".join(map(token.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+def unpack(packed: list[bytes], table: pa.Array) -> pa.Array:
+    """The bytes that each list of packed token ids stands for."""
+    ids = np.frombuffer(b"".join(packed), "<u4")
+    found = table.take(pa.array(ids))
+    starts = np.frombuffer(found.buffers()[1], "<i8")[np.cumsum([0, *(len(x) // 4 for x in packed)])].tolist()
+    data = memoryview(found.buffers()[2] or b"")
+    return pa.array([bytes(data[a:b]) for a, b in zip(starts, starts[1:])], pa.binary())
 
 
 @functools.lru_cache(maxsize=2)
@@ -189,10 +207,10 @@ def encode_and_decode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTE
     @F.arrow_udf("ids binary, decoded binary")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(rank_file, pattern)
+        table = token_table(encoder.token)
         for texts in batches:
-            ids = [encoder.encode(t.as_py() or "") for t in texts]
-            decoded = pa.array([unpack(x, encoder.token) for x in ids], pa.binary())
-            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "decoded"])
+            ids = [encoder.encode(t or "") for t in texts.to_pylist()]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), unpack(ids, table)], ["ids", "decoded"])
 
     return both(text.cast("string"))
 
@@ -202,8 +220,8 @@ def decode_ids(ids: Column, rank_file: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = read_tokens(rank_file)
+        table = token_table(read_tokens(rank_file))
         for packed in batches:
-            yield pa.array([unpack(x.as_py() or b"", token) for x in packed], pa.binary())
+            yield unpack([x or b"" for x in packed.to_pylist()], table)
 
     return decode(ids)

@@ -243,3 +243,14 @@ def test_numerals_are_no_letters_and_archive_folders_have_arrow_names():
     assert find_words("② ½ Ⅷ Été b1c") == ["été", "b", "c"]
     names = {"s3a://b/x": "s3://b/x", "file:/t/x": "file:///t/x", "/t/x": "file:///t/x", "hdfs://n/x": "hdfs://n/x"}
     assert {folder: store_uri(folder) for folder in names} == names
+
+
+def test_frequent_words_stay_known_among_many_rare_ones(monkeypatch):
+    encoder = bpe.Encoder(bpe.read_ranks(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"))
+    new = []
+    monkeypatch.setattr(encoder, "_encode_bytes", lambda data: new.append(data) or [0])
+    encoder.encode("often")
+    for start in range(0, 150_000, 10_000):
+        encoder.encode(" ".join(map(str, range(start, start + 10_000))))
+    encoder.encode("often")
+    assert new.count(b"often") == 1
