@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rentwatch.operators import extract as ex
 from rentwatch.operators import html as h
 from rentwatch.plans import pages, upkeep
+from rentwatch.plans.pages import checked_rows
 from rentwatch.schemas import CANONICAL_COLUMNS
 from rentwatch.sources import history_store as hs
 from rentwatch.sources.sinks import read_csv, write_csv
@@ -175,3 +176,15 @@ def test_archive_fills_in_the_runs_that_the_history_lacks(spark, scratch):
     assert history.where("retrieved_date = '2024-03-01' and raw_hash is not null").select("raw_hash").distinct().count() == 1
     assert upkeep.import_csv_archive(spark, f"{scratch}/archive", f"{scratch}/history").count() == 0
     assert hs.read_stored_history(spark, f"{scratch}/history").count() == 4
+
+
+def test_restating_parses_the_pages_once(spark, odd_dir, scratch, ingested, monkeypatch):
+    plans = []
+
+    def spy(records, registry):
+        plans.append(records._jdf.queryExecution().toString())
+        return checked_rows(records, registry)
+
+    monkeypatch.setattr(upkeep, "checked_rows", spy)
+    assert upkeep.restate_history(spark, odd_dir, ingested, f"{scratch}/restated").count() == 0
+    assert len(plans) == 1 and "MapInArrow" not in plans[0]
