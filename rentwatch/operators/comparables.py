@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentwatch.config import stored
+
 COMPARABLE = "comp_id bigint, comp_apartment string, comp_unit string, comp_sqft double, comp_rent double"
 COMPARABLE_COLUMNS = [field.split()[0] for field in COMPARABLE.split(", ")]
 
@@ -61,6 +63,7 @@ def comparable_listings(listings: DataFrame, k: int = 5) -> DataFrame:
     ids come first. A subject with fewer than ``k`` gets all of them, one with none no row.
     """
     rows = listings.filter((F.col("sqft") > 0) & ~F.isnan("sqft"))
+    rows = stored(rows.select("id", "apartment", "unit", "beds", "sqft", "rent"), "comparable_subjects")
     priced = rows.filter(F.col("rent").isNotNull() & ~F.isnan("rent"))
     offered = priced.select("beds", "sqft", *[F.col(c[5:]).alias(c) for c in COMPARABLE_COLUMNS])
     # Of one area, only the first few ids of each building can be among the nearest of anyone.
@@ -71,11 +74,18 @@ def comparable_listings(listings: DataFrame, k: int = 5) -> DataFrame:
     areas = rows.select("beds", "sqft").distinct().join(offered, ["beds", "sqft"], "left")
     near = areas.groupBy("beds").applyInPandas(_around_each_area(k), f"beds double, sqft double, {COMPARABLE}")
 
-    apart = F.abs(F.col("sqft") - F.col("comp_sqft"))
-    nearest = Window.partitionBy("id").orderBy(apart, "comp_id")
+    # One row per area, stored: the planner sees that it is short and leaves the listings spread by id.
+    near = stored(near.groupBy("beds", "sqft").agg(F.collect_list(F.struct(*COMPARABLE_COLUMNS)).alias("near")), "near_areas")
+
+    elsewhere = F.filter("near", lambda c: c["comp_apartment"] != F.col("apartment"))
+    apart = F.transform(elsewhere, lambda c: F.struct(F.abs(F.col("sqft") - c["comp_sqft"]).alias("apart"), *[c[n].alias(n) for n in COMPARABLE_COLUMNS]))
+    nearest = Window.partitionBy("id").orderBy("apart", "comp_id")
+    # A set number of tasks: few bytes of listings grow into many rows, so small shares must not be merged.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        rows.join(near, ["beds", "sqft"])
-        .filter("apartment != comp_apartment")
+        rows.repartition(tasks, "id")
+        .join(near, ["beds", "sqft"])
+        .select("id", "apartment", "unit", "sqft", "rent", F.inline(F.slice(F.array_sort(apart), 1, k)))
         .withColumn("rank", F.row_number().over(nearest))
         .filter(F.col("rank") <= k)
         .select(

@@ -104,3 +104,9 @@ def test_stored_summaries_are_not_made_again(spark, odd_dir, scratch):
     stored = spark.read.parquet(f"{scratch}/rent_summaries").count()
     assert analytics.rolling_median_rent(spark, odd_dir, 28, scratch).count() == first == stored
     assert spark.read.parquet(f"{scratch}/rent_summaries").count() == stored
+
+
+def test_comparables_are_joined_where_the_listings_lie(spark, odd_dir):
+    plan = analytics.comparable_listings(spark, odd_dir)._jdf.queryExecution().toString()
+    # Tasks that search a bed class must not also hold all of its listings.
+    assert "FlatMapGroupsInPandas" not in plan and "hashpartitioning(id" in plan
