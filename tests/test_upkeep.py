@@ -16,6 +16,7 @@ from rentwatch.plans import pages, upkeep
 from rentwatch.plans.pages import checked_rows
 from rentwatch.schemas import CANONICAL_COLUMNS
 from rentwatch.sources import history_store as hs
+from rentwatch.sources import sinks
 from rentwatch.sources.sinks import read_csv, write_csv
 from rentwatch.sources.tables import read_history, read_pages
 from rentwatch.streaming import jobs
@@ -188,3 +189,11 @@ def test_restating_parses_the_pages_once(spark, odd_dir, scratch, ingested, monk
     monkeypatch.setattr(upkeep, "checked_rows", spy)
     assert upkeep.restate_history(spark, odd_dir, ingested, f"{scratch}/restated").count() == 0
     assert len(plans) == 1 and "MapInArrow" not in plans[0]
+
+
+def test_long_csv_exports_are_cut_into_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 2)
+    rows = spark.range(5).selectExpr("id", "concat('a\n', id) as text").coalesce(1)
+    write_csv(rows, f"{scratch}/csv")
+    assert len(list(Path(scratch, "csv").glob("part-*"))) == 3
+    assert differing(read_csv(spark, f"{scratch}/csv", rows.schema), rows) == 0
