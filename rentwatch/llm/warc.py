@@ -17,10 +17,11 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentwatch.sources.stores import open_store
+
 # Payloads from this size on are stored once; equal ones refer to the stored record.
 MIN_REVISIT_BYTES = 1000
 # Records closer together than this are fetched with one read, up to so many bytes at a time.
@@ -80,10 +81,6 @@ def _parse(record: bytes) -> dict:
     }
 
 
-# Schemes that Hadoop's file systems and Arrow's name differently.
-ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-
 def plan_records(
     pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:
@@ -122,21 +119,6 @@ def plan_records(
     )
 
 
-def store_uri(folder: str) -> str:
-    """A folder as Spark names it, in the form that Arrow's file systems know."""
-    scheme, colon, place = folder.partition(":")
-    if not colon or "/" in scheme:
-        return f"file://{folder}"
-    if scheme == "file":
-        return f"file:///{place.lstrip('/')}"
-    return f"{ARROW_SCHEMES.get(scheme, scheme)}:{place}"
-
-
-def open_store(folder: str) -> tuple[pa.fs.FileSystem, str]:
-    """The file system that holds ``folder``, and the folder's path there."""
-    return pa.fs.FileSystem.from_uri(store_uri(folder))
-
-
 def write_archives(records: DataFrame, folder: str) -> DataFrame:
     """Write ``records`` (:func:`plan_records`) as archives under ``folder`` and return the index.
 

@@ -28,7 +28,8 @@ from rentwatch.llm.main_text import (
 )
 from rentwatch.llm.quality import COUNTS, THRESHOLD, drop_low_quality, judge_quality, trusted_documents
 from rentwatch.llm.url_rules import judge_urls
-from rentwatch.llm.warc import plan_records, read_records, store_uri, write_archives
+from rentwatch.llm.warc import plan_records, read_records, write_archives
+from rentwatch.sources.stores import store_uri
 from tests.conftest import data_root
 
 TEXTS = [

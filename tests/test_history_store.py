@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rentwatch import schemas
 from rentwatch.plans import analytics, listings
 from rentwatch.sources import history_store as hs
+from rentwatch.sources import sinks
 
 T1 = dt.datetime(2024, 2, 1, 8, 0, 0)
 T2 = dt.datetime(2024, 2, 1, 17, 0, 0)
@@ -70,6 +71,34 @@ def test_daily_csv_keeps_last_run_and_rerun_replaces_only_that_day(spark, scratc
     assert all(isinstance(r.unit, str) and r.unit.startswith("000") for r in back)
 
 
+def test_csv_folders_are_written_and_read_as_spark_does(spark, scratch, monkeypatch):
+    # Made-up values: names with characters that folder names encode, and text that needs quoting.
+    names = ["a b+c", "50%/#1", "x=y:[z]^{}'\"*?\\", "é%2F", "\t", "", None]
+    texts = ['Tower, "North"\nWing', "", None, "\\N", "\\\\N", " x ", "#1"]
+    day = dt.date(2024, 2, 1)
+    data = [(i, text, name, day) for i, (text, name) in enumerate(zip(texts, names, strict=True))]
+    data += [(9, "many", "é%2F", day), (10, "many", "é%2F", day)]
+    rows = spark.createDataFrame(data, "n int, text string, source string, day date").repartition(1)
+    by = ["source", "day"]
+    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 2)
+    sinks.write_csv(rows, f"{scratch}/by spark", by)
+    # The writer must not hand new folders to Spark's writer, which is slow for many.
+    monkeypatch.setattr(sinks, "write_csv", None)
+    sinks.write_csv_folders(rows, f"{scratch}/by tasks", by)
+
+    def files(name):
+        root = Path(scratch, name)
+        found = [f for f in root.rglob("*") if f.is_file() and not f.name.endswith(".crc")]
+        return sorted((str(f.parent.relative_to(root)), f.name == "_SUCCESS", f.read_bytes().count(b"\n")) for f in found)
+
+    assert files("by tasks") == files("by spark")
+    expected = sorted((n, text, source or None, day) for n, text, source, day in data)
+    for name in ("by spark", "by tasks"):
+        back = sinks.read_csv_folders(spark, f"{scratch}/{name}", rows.schema, by)
+        assert back.schema == rows.schema
+        assert sorted(tuple(r) for r in back.collect()) == expected
+
+
 def test_history_csv_round_trip_with_awkward_text(spark, scratch):
     # Made-up rows whose text needs quoting, plus '' and null plans, NaN rent and leading zeros.
     data = [
